@@ -6,3 +6,29 @@ distributed optimisers, so training data never leaves the executors.
 Held-out sets are chosen by a hash of the text or app name, without looking
 at labels, so a text is either entirely held out or entirely trained on.
 """
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's task slots when it has fewer partitions than slots.
+
+    Per-row model work (tokenising, inference) is CPU-bound; an input read
+    as a handful of splits would run on a handful of cores. Large inputs
+    already have more splits than slots and are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def training_set(df: DataFrame) -> DataFrame:
+    """Persist a training set for an iterative fit, spread over at least the cluster's task slots.
+
+    Iterative optimisers scan their input once per iteration; a small input
+    read as a few splits would otherwise keep most executors idle. Call
+    ``unpersist()`` once the model is fitted.
+    """
+    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.listing import install_floor
 from storelens.functions.numbers import is_finite
+from storelens.models import training_set
 from storelens.models.review_text import held_out
 from storelens.operators.enrich import apps_with_sentiment
 from storelens.operators.metrics import catalog_latest_per_app
@@ -59,7 +60,11 @@ def rating_prediction_model(catalog: DataFrame, reviews: DataFrame) -> DataFrame
         StandardScaler(inputCol="_features", outputCol="features", withMean=True, withStd=True),
         LinearRegression(labelCol="Rating", maxIter=100, regParam=0.1, elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    train = training_set(train)
+    try:
+        model = Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
     predicted = F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.col("prediction")))
     return model.transform(test).select("App", "Rating", predicted.alias("Predicted"))
 
@@ -84,7 +89,11 @@ def app_clusters(catalog: DataFrame, k: int = 6) -> DataFrame:
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=3, maxIter=40, predictionCol="Cluster"),
     ]
-    model = Pipeline(stages=stages).fit(apps)
+    fit_on = training_set(apps)
+    try:
+        model = Pipeline(stages=stages).fit(fit_on)
+    finally:
+        fit_on.unpersist()
     return model.transform(apps).select(
         "App",
         F.col("Cluster").cast("int").alias("Cluster"),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_finite
+from storelens.models import spread, training_set
 from storelens.schemas import SENTIMENT_LABELS
 
 # Plain decimal literal with optional blanks: the polarity text a score is trained on.
@@ -54,10 +55,14 @@ def sentiment_label_model(reviews: DataFrame) -> DataFrame:
         F.col("Sentiment").isin(*SENTIMENT_LABELS) & F.col(TEXT).isNotNull()
     ).select(TEXT, "Sentiment")
     test_mask = held_out(F.col(TEXT))
-    train, test = labelled.filter(~test_mask), labelled.filter(test_mask)
+    train, test = labelled.filter(~test_mask), spread(labelled.filter(test_mask))
     indexer = StringIndexer(inputCol="Sentiment", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0, family="multinomial")
-    model = Pipeline(stages=[indexer, *_text_features(), lr]).fit(train)
+    train = training_set(train)
+    try:
+        model = Pipeline(stages=[indexer, *_text_features(), lr]).fit(train)
+    finally:
+        train.unpersist()
     labels = model.stages[0].labels
     decode = IndexToString(inputCol="prediction", outputCol="Predicted", labels=labels)
     return decode.transform(model.transform(test)).select(TEXT, "Sentiment", "Predicted")
@@ -75,33 +80,46 @@ def polarity_regression_model(reviews: DataFrame) -> DataFrame:
     test_mask = held_out(F.col(TEXT))
     train, test = rows.filter(~test_mask), rows.filter(test_mask)
     lr = LinearRegression(labelCol="Polarity", maxIter=100, regParam=0.001, elasticNetParam=0.0)
-    model = Pipeline(stages=[*_text_features(), lr]).fit(train)
+    train = training_set(train)
+    try:
+        model = Pipeline(stages=[*_text_features(), lr]).fit(train)
+    finally:
+        train.unpersist()
     predicted = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("prediction")))
     return model.transform(test).select(TEXT, "Polarity", predicted.alias("Predicted"))
 
 
-def review_topics(reviews: DataFrame, k: int = 8, vocabulary: int = 5000, terms: int = 8) -> DataFrame:
+def review_topics(
+    reviews: DataFrame, k: int = 8, min_doc_share: float = 0.005, vocabulary: int = 5000, terms: int = 8
+) -> DataFrame:
     """Discover ``k`` topics with online LDA over written reviews and give each review its main topic.
 
-    Returns App, the review text, Topic (0-based), Topic_Weight (its share in
-    the review) and Topic_Terms (the topic's most weighted words).
+    The vocabulary keeps words of three or more letters, not stop words,
+    found in at least ``min_doc_share`` of the reviews. The term-count
+    vectors are persisted for the iterative fit only (memory, then disk) and
+    released right after. Returns App, the review text, Topic (0-based),
+    Topic_Weight (its share in the review) and Topic_Terms (the topic's most
+    weighted words).
     """
-    written = reviews.filter(F.col(TEXT).isNotNull() & (F.col(TEXT) != "nan")).select("App", TEXT)
+    written = spread(reviews.filter(F.col(TEXT).isNotNull() & (F.col(TEXT) != "nan")).select("App", TEXT))
     words = RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern=r"\p{L}{3,}", gaps=False)
     stop = StopWordsRemover(inputCol="_words", outputCol="_terms")
-    counts = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, minDF=5)
-    lda = LDA(k=k, maxIter=20, optimizer="online", seed=11, topicDistributionCol="_mix")
-    model = Pipeline(stages=[words, stop, counts, lda]).fit(written)
-    vocab = model.stages[2].vocabulary
-    topics = model.stages[3].describeTopics(terms)
-    topic_terms = topics.select(
+    counts = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, minDF=min_doc_share)
+    featurize = Pipeline(stages=[words, stop, counts]).fit(written)
+    corpus = training_set(featurize.transform(written).select("features"))
+    try:
+        lda = LDA(k=k, maxIter=20, optimizer="online", seed=11, topicDistributionCol="_mix").fit(corpus)
+    finally:
+        corpus.unpersist()
+    vocab = featurize.stages[2].vocabulary
+    topic_terms = lda.describeTopics(terms).select(
         F.col("topic").alias("Topic"),
         F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1)).alias(
             "Topic_Terms"
         ),
     )
     mix = vector_to_array(F.col("_mix"))
-    assigned = model.transform(written).select(
+    assigned = lda.transform(featurize.transform(written)).select(
         "App",
         TEXT,
         (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("Topic"),
