@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from storelens.functions.numbers import is_finite, parse_number
 from storelens.operators.catalog import clean_apps
 from storelens.operators.reviews import readable_row, reviewed_app_sentiment
-from storelens.schemas import REVIEW_COLUMNS
 
 
 def enrich_left(left: DataFrame, right: DataFrame, key: str = "App") -> DataFrame:
@@ -167,10 +166,9 @@ def app_profile(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
         # collected state is bounded by the app's distinct lists, not its rows.
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("Genres")))).alias("Genres"),
     )
-    all_null = None
-    for c in REVIEW_COLUMNS:
-        all_null = F.col(c).isNull() if all_null is None else all_null & F.col(c).isNull()
-    kept = readable_row(reviews) & ~all_null
+    # Only catalogue apps (never a NULL App) are reported, so the typed read's
+    # all-NULL rule cannot apply here and the review text is never read.
+    kept = readable_row(reviews)
     review_side = reviews.groupBy("App").agg(
         F.count(F.lit(1)).alias("Review_Rows"),
         F.avg(F.when(kept, parse_number("Sentiment_Polarity"))).alias("Average_Sentiment_Polarity"),

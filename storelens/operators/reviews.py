@@ -63,8 +63,21 @@ def mean_polarity_by_app(typed_reviews: DataFrame) -> DataFrame:
 
 
 def reviewed_app_sentiment(reviews: DataFrame) -> DataFrame:
-    """Per-app mean polarity over the rows that survive the typed read."""
-    return mean_polarity_by_app(non_void_reviews(reviews))
+    """Per-app mean polarity over the rows that survive the typed read.
+
+    The all-NULL rule can only remove a row whose App is NULL, so rows with
+    an App are read as (App, polarity, subjectivity) alone and the wide
+    review-text column is read only for rows without one; Parquet row-group
+    statistics skip every row group that has no NULL App.
+    """
+    keyed = reviews.filter(F.col("App").isNotNull())
+    kept = keyed.filter(readable_row(keyed)).select(
+        "App", parse_number("Sentiment_Polarity").alias("Sentiment_Polarity")
+    )
+    unkeyed = non_void_reviews(reviews.filter(F.col("App").isNull())).select(
+        "App", "Sentiment_Polarity"
+    )
+    return mean_polarity_by_app(kept.unionByName(unkeyed))
 
 
 __all__ = [
