@@ -179,3 +179,41 @@ def test_gzip_parquet_sink(spark, apps):
 def test_columns_keep_raw_names(apps, reviews):
     assert cat.complete_listings(apps).columns == list(CATALOG_COLUMNS)
     assert rev.non_void_reviews(reviews).columns == list(REVIEW_COLUMNS)
+
+
+@pytest.fixture(scope="module")
+def csv_files():
+    folder = tempfile.mkdtemp(prefix="storelens-golden-")
+    paths = {}
+    for name, text in (("apps", APPS_CSV), ("reviews", REVIEWS_CSV)):
+        paths[name] = os.path.join(folder, f"{name}.csv")
+        with open(paths[name], "w", encoding="utf-8") as f:
+            f.write(text)
+    return folder, paths
+
+
+def test_file_jobs_end_to_end(spark, csv_files):
+    from storelens.plans import csv_jobs
+
+    folder, paths = csv_files
+    sentiment = {r.App: r.Average_Sentiment_Polarity
+                 for r in csv_jobs.app_sentiment_from_csv(spark, paths["reviews"]).collect()}
+    assert sentiment == {"Alpha": 0.125, "Beta": None, "Gamma": 0.5, "Delta": None, "Orphan": 0.2}
+
+    best = os.path.join(folder, "best_apps")
+    csv_jobs.best_apps_to_text(spark, paths["apps"], best)
+    part = [p for p in os.listdir(best) if p.startswith("part-")]
+    lines = open(os.path.join(best, part[0]), encoding="utf-8").read().splitlines()
+    assert lines[0].split("§")[:3] == ["App", "Category", "Rating"]
+    assert [ln.split("§")[0] for ln in lines[1:]][0] == "Zeta" and len(lines) == 5
+
+    assert csv_jobs.clean_apps_from_csv(spark, paths["apps"]).count() == 6
+
+    enriched = os.path.join(folder, "enriched")
+    csv_jobs.apps_with_sentiment_to_parquet(spark, paths["apps"], paths["reviews"], enriched, single_file=True)
+    assert spark.read.parquet(enriched).count() == 6
+
+    metrics = os.path.join(folder, "metrics")
+    csv_jobs.genre_metrics_to_parquet(spark, paths["apps"], paths["reviews"], metrics)
+    got = {r.Genre: r.Count for r in spark.read.parquet(metrics).collect()}
+    assert got == {"Action": 1, "Art": 2, "Play": 2, "Tools": 1}
