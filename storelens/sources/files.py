@@ -47,16 +47,28 @@ def write_delimited(
     )
 
 
+# A null marker that never occurs in text: the writer emits NULL as an empty
+# unquoted field and an empty string as "", and with the default marker ("")
+# the reader would turn both into NULL.
+_NO_NULL_MARKER = "\u0000"
+
+
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType, sep: str = SECTION_SIGN
 ) -> DataFrame:
-    """Read back a folder written by :func:`write_delimited`."""
+    """Read back a folder written by :func:`write_delimited`, exactly.
+
+    Quoted values may span lines, blanks are kept, an empty string stays an
+    empty string and an empty unquoted field is NULL.
+    """
     return spark.read.csv(
         path,
         header=True,
         schema=schema,
         sep=sep,
         encoding="UTF-8",
+        multiLine=True,
+        nullValue=_NO_NULL_MARKER,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -217,3 +217,13 @@ def test_file_jobs_end_to_end(spark, csv_files):
     csv_jobs.genre_metrics_to_parquet(spark, paths["apps"], paths["reviews"], metrics)
     got = {r.Genre: r.Count for r in spark.read.parquet(metrics).collect()}
     assert got == {"Action": 1, "Art": 2, "Play": 2, "Tools": 1}
+
+
+def test_delimited_round_trip_is_exact(spark):
+    # Made-up values covering every text shape the export must carry unchanged.
+    values = ("", " a ", 'q"x', "x§y", None, "back\\slash", "new\nline")
+    schema = "a string, b string, c string, d string, e string, f string, g string"
+    df = spark.createDataFrame([values], schema)
+    out = os.path.join(tempfile.mkdtemp(prefix="storelens-golden-"), "text")
+    write_delimited(df, out, single_file=True)
+    assert tuple(read_delimited(spark, out, df.schema).first()) == values
