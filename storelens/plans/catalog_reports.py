@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import graph, metrics, quality, review_stats
+from storelens.operators import graph, metrics, quality, review_stats, trends
 from storelens.plans.core import catalog_table, reviews_table
 from storelens.session import new_run_folder
+from storelens.sources.tables import load_table
 
 
 def type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +129,10 @@ def catalog_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 def catalog_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalog_validation_report(catalog_table(spark, data_dir))
+
+
+def genre_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre and posting month of the review feed: events, apps and mean polarity."""
+    return trends.genre_monthly_sentiment(
+        load_table(spark, data_dir, "review_feed"), catalog_table(spark, data_dir)
+    )

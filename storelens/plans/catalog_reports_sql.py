@@ -176,3 +176,14 @@ CATALOG_LATEST_PER_APP_SQL = f"""SELECT App, Category, Rating, Reviews, Size, In
                                Reviews DESC NULLS LAST, Category ASC) AS rn
   FROM ({CLEAN})) WHERE rn = 1"""
 
+
+GENRE_MONTHLY_SENTIMENT_SQL = f"""WITH e AS (
+  SELECT App, date_trunc('month', posted_at)::DATE AS Month,
+         {number_rule('Sentiment_Polarity')} AS pol
+  FROM (SELECT DISTINCT * FROM review_feed)
+  WHERE (Sentiment_Polarity IS NULL OR {readable('Sentiment_Polarity')})
+    AND (Sentiment_Subjectivity IS NULL OR {readable('Sentiment_Subjectivity')})),
+g AS (SELECT DISTINCT App, unnest(Genres) AS Genre FROM ({CLEAN}))
+SELECT g.Genre, e.Month, count(*) AS Events, count(DISTINCT e.App) AS Apps,
+       avg(pol) AS Average_Sentiment_Polarity
+FROM e JOIN g ON e.App = g.App GROUP BY 1, 2"""

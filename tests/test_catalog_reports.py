@@ -30,6 +30,7 @@ CASES = {
     "review_quarantine": sql.REVIEW_QUARANTINE_SQL,
     "catalog_quarantine": sql.CATALOG_QUARANTINE_SQL,
     "catalog_validation_report": sql.CATALOG_VALIDATION_REPORT_SQL,
+    "genre_monthly_sentiment": sql.GENRE_MONTHLY_SENTIMENT_SQL,
 }
 
 
