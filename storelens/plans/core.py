@@ -45,7 +45,7 @@ def best_apps(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    single_file: bool = True,
+    single_file: bool = False,
     min_rating: float = 4.0,
 ) -> DataFrame:
     """Export complete rows rated >= ``min_rating``, best first, as §-separated text.

@@ -44,7 +44,7 @@ def app_sentiment_from_csv(spark: SparkSession, reviews_path: str, **options) ->
 
 
 def best_apps_to_text(
-    spark: SparkSession, catalog_path: str, output: str, single_file: bool = True, **options
+    spark: SparkSession, catalog_path: str, output: str, single_file: bool = False, **options
 ) -> None:
     """Complete rows rated at least 4.0, best first, as headered §-separated text."""
     write_delimited(cat.best_apps(read_catalog_csv(spark, catalog_path, **options)), output,

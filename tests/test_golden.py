@@ -201,7 +201,7 @@ def test_file_jobs_end_to_end(spark, csv_files):
     assert sentiment == {"Alpha": 0.125, "Beta": None, "Gamma": 0.5, "Delta": None, "Orphan": 0.2}
 
     best = os.path.join(folder, "best_apps")
-    csv_jobs.best_apps_to_text(spark, paths["apps"], best)
+    csv_jobs.best_apps_to_text(spark, paths["apps"], best, single_file=True)
     part = [p for p in os.listdir(best) if p.startswith("part-")]
     lines = open(os.path.join(best, part[0]), encoding="utf-8").read().splitlines()
     assert lines[0].split("§")[:3] == ["App", "Category", "Rating"]
