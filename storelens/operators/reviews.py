@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_readable_number, parse_number
-from storelens.schemas import REVIEW_COLUMNS, REVIEW_NUMBER_COLUMNS, REVIEW_VALUE_COLUMNS
+from storelens.schemas import REVIEW_COLUMNS, REVIEW_NUMBER_COLUMNS
 
 
 def app_sentiment(reviews: DataFrame) -> DataFrame:
@@ -79,12 +79,3 @@ def reviewed_app_sentiment(reviews: DataFrame) -> DataFrame:
     )
     return mean_polarity_by_app(kept.unionByName(unkeyed))
 
-
-__all__ = [
-    "REVIEW_VALUE_COLUMNS",
-    "app_sentiment",
-    "mean_polarity_by_app",
-    "non_void_reviews",
-    "readable_row",
-    "reviewed_app_sentiment",
-]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS, REVIEW_NUMBER_COLUMNS, REVIEW_VALUE_COLUMNS
+from storelens.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS, REVIEW_NUMBER_COLUMNS
 from storelens.sources import csv_lines
 from storelens.sources.tables import load_table
 
@@ -34,5 +34,3 @@ def ingest_reviews_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     records = csv_lines.parse_records(lines, REVIEW_FILES, names)
     return csv_lines.cast_inferred(records, csv_lines.infer_types(records, names))
 
-
-__all__ = ["REVIEW_VALUE_COLUMNS", "ingest_catalog_csv", "ingest_reviews_csv", "ingest_reviews_inferred"]

@@ -3,6 +3,7 @@
 import csv
 import math
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -14,8 +15,6 @@ from storelens.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, REVIEW_COLUMNS
 from storelens.sources.files import read_csv_inferred, read_csv_typed
 from tests.conftest import data_dir
 
-import re
-
 NUMBER = re.compile(READABLE_NUMBER)
 
 
