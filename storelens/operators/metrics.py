@@ -47,7 +47,7 @@ def install_tier_metrics(catalog: DataFrame) -> DataFrame:
         .groupBy("Installs")
         .agg(
             F.count(F.lit(1)).alias("Listings"),
-            F.sum("Reviews").alias("Total_Reviews"),
+            F.try_sum("Reviews").alias("Total_Reviews"),
             _finite_mean("Rating").alias("Average_Rating"),
         )
         .select(
