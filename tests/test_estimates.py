@@ -10,7 +10,7 @@ from tests.compare import duck
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_apps_estimate(spark, folder):
     d = data_dir(folder)
     exact = dict(
@@ -30,7 +30,7 @@ def test_distinct_apps_estimate(spark, folder):
             assert abs(r.Apps_Estimate - apps) <= 0.05 * apps
 
 
-@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_rating_quartiles_rank_error(spark, folder):
     d = data_dir(folder)
     rows = duck(d).sql(
@@ -53,7 +53,7 @@ def test_rating_quartiles_rank_error(spark, folder):
             assert lo - tol <= q * n <= hi + tol
 
 
-@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_top_reviewed_apps(spark, folder):
     d = data_dir(folder)
     counts = dict(duck(d).sql("SELECT App, count(*) FROM app_reviews GROUP BY App").fetchall())
