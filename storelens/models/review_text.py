@@ -18,13 +18,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.numbers import is_finite
+from storelens.functions.numbers import is_finite, parse_number
 from storelens.models import spread, training_set
 from storelens.schemas import SENTIMENT_LABELS
 
-# Plain decimal literal with optional blanks: the polarity text a score is trained on.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"
-
 TEXT = "Translated_Review"
 
 
@@ -70,8 +67,7 @@ def sentiment_label_model(reviews: DataFrame) -> DataFrame:
 
 def polarity_regression_model(reviews: DataFrame) -> DataFrame:
     """Fit a ridge regression on word shares; predict held-out polarity in [-1, 1]."""
-    pol = F.col("Sentiment_Polarity")
-    value = F.when(pol.rlike(DECIMAL_TEXT), pol.try_cast("double"))
+    value = parse_number("Sentiment_Polarity")
     rows = (
         reviews.filter(F.col(TEXT).isNotNull())
         .select(TEXT, value.alias("Polarity"))
