@@ -92,14 +92,21 @@ def genre_distinct_app_metrics(catalog: DataFrame, reviews: DataFrame) -> DataFr
 def review_coverage_by_genre(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
     """Share of each genre's distinct cleaned apps that have surviving reviews.
 
-    Genre rows are first reduced to distinct (Genre, App) pairs; the per-app
-    table is joined once per pair, then counted per genre.
+    Listings are joined to the per-app table first (both sides shuffled by
+    App); the (Genre, App) de-duplication then runs on that App-partitioned
+    output without another shuffle, and only per-genre partial counts cross
+    the network after it.
     """
-    pairs = app_genre_rows(catalog).select("Genre", "App").distinct()
+    listings = clean_apps(catalog).select("App", "Genres")
     reviewed = reviewed_app_sentiment(reviews).select("App", F.lit(1).alias("_reviewed"))
-    joined = pairs.join(reviewed, "App", "left")
+    pairs = (
+        listings.join(reviewed, "App", "left")
+        .select(F.explode("Genres").alias("Genre"), "App", "_reviewed")
+        .groupBy("Genre", "App")
+        .agg(F.max("_reviewed").alias("_reviewed"))
+    )
     return (
-        joined.groupBy("Genre")
+        pairs.groupBy("Genre")
         .agg(
             F.count(F.lit(1)).alias("Apps"),
             F.count("_reviewed").alias("Reviewed_Apps"),

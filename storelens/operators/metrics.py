@@ -179,7 +179,7 @@ def top_apps_per_genre(catalog: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("Rating").isNotNull())
     )
     order = [F.col("Rating").desc(), F.col("Reviews").desc_nulls_last(), F.col("App").asc()]
-    ranked = top_k_per_group(pairs, ["Genre"], order, k, salt_cols=["App"])
+    ranked = top_k_per_group(pairs, ["Genre"], order, k)
     return ranked.select("Genre", "Rank", "App", "Rating", "Reviews")
 
 

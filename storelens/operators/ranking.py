@@ -1,12 +1,12 @@
 """Top-k per group that stays balanced when one group holds most of the rows.
 
-A plain ``row_number()`` window partitioned by the group key sends every row
-of a group to one task: a genre or sentiment label holding a third of the
-data would make that task the whole job. Here each group is first split into
-``buckets`` salted sub-groups (by a hash of the tie-breaking columns), the
-top ``k`` is taken inside every sub-group, and only those ``k * buckets``
-survivors per group meet in the final ranking. The result is exact: a row
-outside its sub-group's top ``k`` cannot be in the group's top ``k``.
+A ``row_number()`` window filtered to ``<= k`` is planned by Spark as a
+two-phase group limit (``WindowGroupLimit``): every task first keeps only
+its own top ``k`` rows of each group, and only those survivors are shuffled
+by the group key for the final ranking. A genre or label holding a third of
+all rows therefore sends at most ``k`` rows per task to the reducer instead
+of all of its rows. The order must be complete (ties broken down to a unique
+column) for the result to be exact and deterministic.
 """
 
 from __future__ import annotations
@@ -14,28 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],
     order: list[Column],
     k: int,
-    salt_cols: list[str],
     rank_col: str = "Rank",
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep the first ``k`` rows of each group under ``order`` (a complete order), numbered 1..k."""
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)).alias("_salt")
-    salted = df.select("*", salt)
-    local = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    candidates = (
-        salted.withColumn("_local_rank", F.row_number().over(local))
-        .filter(F.col("_local_rank") <= k)
-        .drop("_local_rank", "_salt")
-    )
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return candidates.withColumn(rank_col, F.row_number().over(final)).filter(
-        F.col(rank_col) <= k
-    )
+    """Keep the first ``k`` rows of each group under ``order``, numbered 1..k without gaps."""
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).filter(F.col(rank_col) <= k)

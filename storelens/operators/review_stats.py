@@ -86,5 +86,5 @@ def review_word_frequencies(reviews: DataFrame, k: int = 20) -> DataFrame:
         F.count(F.lit(1)).alias("Occurrences")
     )
     order = [F.col("Occurrences").desc(), F.col("Word").asc()]
-    ranked = top_k_per_group(counts, ["Sentiment"], order, k, salt_cols=["Word"])
+    ranked = top_k_per_group(counts, ["Sentiment"], order, k)
     return ranked.select("Sentiment", "Rank", "Word", "Occurrences")

@@ -74,3 +74,15 @@ def test_results_do_not_depend_on_ansi_or_partitioning(spark, tables):
         spark.conf.set("spark.sql.ansi.enabled", previous)
     repartitioned = enrich.genre_metrics(catalog.repartition(5), reviews.repartition(7))
     assert rows_of(repartitioned) == base
+
+
+def test_top_k_limits_each_task_before_the_shuffle(tables):
+    from storelens.operators import metrics
+
+    catalog, _ = tables
+    plan = _plan(metrics.top_apps_per_genre(catalog))
+    partial = plan.index("WindowGroupLimit") if "Partial" in plan else -1
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Tree strings list parents first: the partial limit sits below the ranking exchange.
+    below = plan[plan.index("Exchange hashpartitioning(Genre"):]
+    assert partial >= 0 and "Partial" in below
