@@ -81,8 +81,6 @@ def test_top_k_limits_each_task_before_the_shuffle(tables):
 
     catalog, _ = tables
     plan = _plan(metrics.top_apps_per_genre(catalog))
-    partial = plan.index("WindowGroupLimit") if "Partial" in plan else -1
-    assert "WindowGroupLimit" in plan and "Partial" in plan
-    # Tree strings list parents first: the partial limit sits below the ranking exchange.
+    # Tree strings list parents first: what follows the ranking exchange runs before it.
     below = plan[plan.index("Exchange hashpartitioning(Genre"):]
-    assert partial >= 0 and "Partial" in below
+    assert "WindowGroupLimit" in below and "Partial" in below
