@@ -67,13 +67,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, folder: str | None
             .groupBy("node")
             .agg(F.min("ps").alias("offered"))
         )
-        hooked = _materialize(
-            labels.join(offers, "node", "left").select(
-                "node",
-                F.col("component").alias("previous"),
-                F.least("component", "offered").alias("component"),
-            ),
-            posixpath.join(folder, f"hooked-{rounds}"),
+        hooked = labels.join(offers, "node", "left").select(
+            "node",
+            F.col("component").alias("previous"),
+            F.least("component", "offered").alias("component"),
         )
         parents = hooked.select(F.col("node").alias("component"), F.col("component").alias("grandparent"))
         jumped = hooked.join(parents, "component", "left").select(
