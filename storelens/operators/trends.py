@@ -1,4 +1,4 @@
-"""Sentiment over time from the review feed, per genre of the cleaned catalogue."""
+"""Review sentiment per genre of the cleaned catalogue: over time from the feed, and by label."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numbers import parse_number
 from storelens.operators.catalog import clean_apps
+from storelens.operators.review_stats import review_label_counts
 from storelens.operators.reviews import readable_row
 
 
@@ -44,3 +45,32 @@ def genre_monthly_sentiment(feed: DataFrame, catalog: DataFrame) -> DataFrame:
         "Apps",
         F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("Average_Sentiment_Polarity"),
     )
+
+
+def genre_review_labels(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per genre: labelled review rows of its distinct cleaned-catalogue apps, and the negative share.
+
+    Labels are counted per app in one aggregation over the review table
+    (partial aggregation absorbs hot apps), joined to the listings by App,
+    and each (Genre, App) pair is counted once however often the app is
+    listed; that de-duplication runs on the join's App partitioning.
+    """
+    labels = ["Positive", "Negative", "Neutral"]
+    per_app = review_label_counts(reviews).select("App", *labels)
+    listings = clean_apps(catalog).select("App", "Genres")
+    pairs = (
+        listings.join(per_app, "App", "inner")
+        .select(F.explode("Genres").alias("Genre"), "App", *labels)
+        .groupBy("Genre", "App")
+        .agg(*[F.max(c).alias(c) for c in labels])
+    )
+    totals = pairs.groupBy("Genre").agg(
+        F.count(F.lit(1)).alias("Apps"), *[F.sum(c).alias(c) for c in labels]
+    )
+    labelled = F.col("Positive") + F.col("Negative") + F.col("Neutral")
+    return totals.select(
+        "Genre",
+        "Apps",
+        *labels,
+        F.when(labelled > 0, F.col("Negative") / labelled).alias("Negative_Share"),
+    )

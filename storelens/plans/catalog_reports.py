@@ -136,3 +136,8 @@ def genre_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.genre_monthly_sentiment(
         load_table(spark, data_dir, "review_feed"), catalog_table(spark, data_dir)
     )
+
+
+def genre_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: labelled review rows of its apps and the share that is negative."""
+    return trends.genre_review_labels(catalog_table(spark, data_dir), reviews_table(spark, data_dir))

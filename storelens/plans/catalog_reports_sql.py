@@ -187,3 +187,15 @@ g AS (SELECT DISTINCT App, unnest(Genres) AS Genre FROM ({CLEAN}))
 SELECT g.Genre, e.Month, count(*) AS Events, count(DISTINCT e.App) AS Apps,
        avg(pol) AS Average_Sentiment_Polarity
 FROM e JOIN g ON e.App = g.App GROUP BY 1, 2"""
+
+GENRE_REVIEW_LABELS_SQL = f"""WITH a AS (
+  SELECT App, count(*) FILTER (WHERE Sentiment = 'Positive') AS Positive,
+         count(*) FILTER (WHERE Sentiment = 'Negative') AS Negative,
+         count(*) FILTER (WHERE Sentiment = 'Neutral') AS Neutral
+  FROM app_reviews GROUP BY App),
+g AS (SELECT DISTINCT unnest(Genres) AS Genre, App FROM ({CLEAN}))
+SELECT g.Genre, count(*) AS Apps, sum(Positive)::BIGINT AS Positive, sum(Negative)::BIGINT AS Negative,
+       sum(Neutral)::BIGINT AS Neutral,
+       CASE WHEN sum(Positive + Negative + Neutral) > 0
+            THEN sum(Negative) / sum(Positive + Negative + Neutral) END AS Negative_Share
+FROM g JOIN a ON g.App = a.App GROUP BY g.Genre"""

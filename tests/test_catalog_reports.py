@@ -31,6 +31,7 @@ CASES = {
     "catalog_quarantine": sql.CATALOG_QUARANTINE_SQL,
     "catalog_validation_report": sql.CATALOG_VALIDATION_REPORT_SQL,
     "genre_monthly_sentiment": sql.GENRE_MONTHLY_SENTIMENT_SQL,
+    "genre_review_labels": sql.GENRE_REVIEW_LABELS_SQL,
 }
 
 
