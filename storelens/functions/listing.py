@@ -21,7 +21,7 @@ MONTHS = (
 
 # 'Month d, yyyy' with a capitalised full month name; the parser itself
 # ignores case, so the shape is checked first.
-LISTING_DATE_SHAPE = r"^(" + "|".join(MONTHS) + r") [0-9]{1,2}, [0-9]{4}$"
+LISTING_DATE_SHAPE = r"^(" + "|".join(MONTHS) + r") [0-9]{1,2}, [0-9]{4}\z"
 LISTING_DATE_FORMAT = "MMMM d, yyyy"
 
 # The size suffixes that are stripped before reading the number.
@@ -35,7 +35,7 @@ PRICE_SCALE = 2
 ANDROID_VERSION = r"^([0-9][0-9.]*)"
 
 # Install tiers such as '10,000+'.
-INSTALL_TIER = r"^([0-9]+(,[0-9]+)*)\+$"
+INSTALL_TIER = r"^([0-9]+(,[0-9]+)*)\+\z"
 
 
 def size_value(c: Column | str) -> Column:

@@ -14,14 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or scientific literal, or one of the spelled-out IEEE specials that
-# the catalogue exporter writes, with optional surrounding blanks.
+# the catalogue exporter writes, with optional surrounding blanks. Patterns
+# end in \z, not $: in Java regular expressions $ also matches before a final
+# line terminator, which would accept "3\n".
 READABLE_NUMBER = (
-    r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)\s*$"
+    r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)\s*\z"
 )
 
 # Optional sign and digits, optionally followed by a dot and more digits; the
 # first group is the integer part.
-INTEGER_WITH_FRACTION = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_WITH_FRACTION = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 
 def _col(c: Column | str) -> Column:

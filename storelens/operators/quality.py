@@ -12,10 +12,10 @@ from storelens.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS, REVIEW_NUMBER_COL
 PLACEHOLDER = "nan"
 
 # A plain decimal literal (no exponent), blanks allowed around it.
-DECIMAL_LITERAL = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"
+DECIMAL_LITERAL = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*\z"
 # A price as the store writes it: '$' followed by a decimal literal.
-DOLLAR_PRICE = r"^\$([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-ALL_DIGITS = r"^[0-9]+$"
+DOLLAR_PRICE = r"^\$([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+ALL_DIGITS = r"^[0-9]+\z"
 
 
 def review_status():

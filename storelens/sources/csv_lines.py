@@ -68,8 +68,8 @@ def header_names(lines: DataFrame, prefix: str) -> list[str]:
 
 
 # Candidate types in the order a value is tried, narrowest first.
-_INT = r"^\s*[+-]?[0-9]+\s*$"
-_BOOLEAN = r"(?i)^\s*(true|false)\s*$"
+_INT = r"^\s*[+-]?[0-9]+\s*\z"
+_BOOLEAN = r"(?i)^\s*(true|false)\s*\z"
 
 
 def infer_types(records: DataFrame, columns) -> dict[str, str]:

@@ -9,13 +9,15 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from storelens.functions.numbers import READABLE_NUMBER
 from storelens.plans import ingest
 from storelens.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA, REVIEW_COLUMNS
 from storelens.sources.files import read_csv_inferred, read_csv_typed
 from tests.conftest import data_dir
 
-NUMBER = re.compile(READABLE_NUMBER)
+# The number rule as a Python pattern (Java's \s is ASCII blanks only).
+NUMBER = re.compile(
+    r"[ \t\n\x0b\f\r]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)[ \t\n\x0b\f\r]*"
+)
 
 
 def _lines(folder):
@@ -63,7 +65,7 @@ def test_review_lines_void_bad_numbers(spark, folder):
         if fields is None:
             continue
         nums = fields[3:]
-        if any(v is not None and not NUMBER.match(v) for v in nums):
+        if any(v is not None and not NUMBER.fullmatch(v) for v in nums):
             assert got[key] == [None] * 5, key
         else:
             exp = fields[:3] + [_number(v) for v in nums]
