@@ -84,3 +84,28 @@ def test_top_k_limits_each_task_before_the_shuffle(tables):
     # Tree strings list parents first: what follows the ranking exchange runs before it.
     below = plan[plan.index("Exchange hashpartitioning(Genre"):]
     assert "WindowGroupLimit" in below and "Partial" in below
+
+
+WRITING_OR_ITERATIVE = {
+    "best_apps", "apps_with_sentiment", "genre_metrics", "catalog_latest_per_app",
+    "review_quarantine", "catalog_quarantine", "genre_components",
+}
+
+
+def _report_jobs():
+    import inspect
+
+    from storelens.plans import catalog_reports, core, estimates, ingest
+
+    for module in (core, catalog_reports, estimates, ingest):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] \
+                    and name not in WRITING_OR_ITERATIVE and not name.endswith("_table"):
+                yield name, fn
+
+
+@pytest.mark.parametrize("name,job", list(_report_jobs()))
+def test_every_report_plan_is_jvm_only(spark, name, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert not any(node in plan for node in PYTHON_NODES), name
