@@ -78,13 +78,17 @@ def best_apps(catalog: DataFrame, min_rating: float = 4.0) -> DataFrame:
     """Complete rows rated at least ``min_rating``, best first.
 
     Rating is typed first, so NaN and unreadable ratings are removed; all
-    other columns keep their raw names and text. Ties are in no fixed order.
+    other columns keep their raw names and text. Equal ratings keep their
+    input order: a per-row sequence number is the second sort key, which also
+    lets the range partitioner of the global sort split a very common rating
+    (or many identical rows) across tasks instead of sending it to one.
     """
     typed = catalog.select(
         *[parse_number(c).alias(c) if c == "Rating" else F.col(c) for c in CATALOG_COLUMNS]
     )
     kept = filter_at_least(typed, "Rating", min_rating).na.drop(how="any")
-    return kept.orderBy(F.col("Rating").desc())
+    ranked = kept.withColumn("_seq", F.monotonically_increasing_id())
+    return ranked.orderBy(F.col("Rating").desc(), F.col("_seq")).drop("_seq")
 
 
 def listing_size_values(catalog: DataFrame) -> DataFrame:

@@ -109,3 +109,31 @@ def _report_jobs():
 def test_every_report_plan_is_jvm_only(spark, name, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_rated_export_splits_a_hot_rating(spark):
+    """A third of the rows share one rating; the sort's range partitions stay balanced."""
+    from pyspark.sql import functions as F
+
+    from storelens.schemas import CATALOG_COLUMNS
+
+    # Made-up catalogue: 30,000 complete rows, 10,000 of them rated exactly 4.5.
+    rows = spark.range(30000).select(
+        *[
+            (F.when(F.col("id") % 3 == 0, F.lit("4.5")).otherwise((F.lit(4.0) + (F.col("id") % 10) / 10).cast("string"))
+             if c == "Rating" else F.concat(F.lit(c), F.col("id").cast("string"))).alias(c)
+            for c in CATALOG_COLUMNS
+        ]
+    )
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        ranked = cat.best_apps(rows.repartition(8)).cache()
+        sizes = [r[0] for r in ranked.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.set(key, previous)
+    assert sum(sizes) == 30000 and max(sizes) < 0.25 * 30000
+    ratings = [r.Rating for r in ranked.select("Rating").collect()]
+    ranked.unpersist()
+    assert ratings == sorted(ratings, reverse=True)
