@@ -2,11 +2,14 @@
 
 Every join here is an equi-join on the exact App text against a table that
 holds one row per app (the review side is always aggregated first), so join
-output never exceeds the catalogue side. The catalogue side is joined
-*before* its genre lists are exploded: the shuffle then moves one row per
-listing instead of one per (listing, genre). No side is force-broadcast;
-the per-app table grows with the catalogue, so the choice between broadcast
-and sort-merge is left to Spark's size statistics and adaptive execution.
+output never exceeds the catalogue side. No side is force-broadcast; the
+per-app table grows with the catalogue, so Spark's size statistics choose
+between broadcast and sort-merge.
+
+One app may hold a large share of the listings. Rollups therefore reduce
+the catalogue side to one row per (genre, app) with map-side partial
+aggregation before joining, and joins whose output is listing-level spread
+each app's listings over several tasks (:func:`lookup_join`).
 """
 
 from __future__ import annotations
@@ -16,17 +19,23 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_finite, parse_number
 from storelens.operators.catalog import clean_apps
+from storelens.operators.joins import SALT, replicated_lookup, salted_rows, lookup_join
 from storelens.operators.reviews import readable_row, reviewed_app_sentiment
 
 
 def enrich_left(left: DataFrame, right: DataFrame, key: str = "App") -> DataFrame:
-    """Left outer equi-join with USING semantics: key first, then left, then right."""
+    """Left outer equi-join in SQL with USING semantics: key first, then left, then right.
+
+    ``right`` holds one row per key; the left rows of a key are spread over
+    several tasks by a salt that both sides share.
+    """
     spark = left.sparkSession
-    return spark.sql(
-        f"SELECT * FROM {{left}} LEFT OUTER JOIN {{right}} USING (`{key}`)",
-        left=left,
-        right=right,
+    joined = spark.sql(
+        f"SELECT * FROM {{left}} LEFT OUTER JOIN {{right}} USING (`{key}`, `{SALT}`)",
+        left=salted_rows(left),
+        right=replicated_lookup(right),
     )
+    return joined.drop(SALT)
 
 
 def apps_with_sentiment(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -41,27 +50,53 @@ def app_genre_rows(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _matched_listings(catalog: DataFrame, reviews: DataFrame, list_column: str) -> DataFrame:
-    """Cleaned listings (App, list, Rating) inner-joined to per-app mean polarity."""
-    listings = clean_apps(catalog).select("App", list_column, "Rating")
-    return listings.join(reviewed_app_sentiment(reviews), "App", "inner")
-
-
 def genre_app_sentiment_matches(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Genre rows of cleaned listings whose app has surviving reviews, with its mean polarity."""
-    return _matched_listings(catalog, reviews, "Genres").select(
+    """Genre rows of cleaned listings whose app has surviving reviews, with its mean polarity.
+
+    Listings are joined before their genre lists are exploded, so the join
+    moves one row per listing rather than one per (listing, genre).
+    """
+    listings = clean_apps(catalog).select("App", "Genres", "Rating")
+    matched = lookup_join(listings, reviewed_app_sentiment(reviews), "App", "inner")
+    return matched.select(
         F.explode("Genres").alias("Genre"), "App", "Rating", "Average_Sentiment_Polarity"
     )
 
 
-def _rollup(matched: DataFrame, list_column: str, name: str) -> DataFrame:
-    exploded = matched.select(
-        F.explode(list_column).alias(name), "App", "Rating", "Average_Sentiment_Polarity"
+def listing_pairs(catalog: DataFrame, list_column: str, name: str) -> DataFrame:
+    """Per (list element, App) of the cleaned listings: rows, rating sum and non-NULL rating count.
+
+    This is the catalogue side of the rollups, reduced map-side before any
+    shuffle: a heavily listed app becomes one row per element.
+    """
+    return (
+        clean_apps(catalog)
+        .select(F.explode(list_column).alias(name), "App", "Rating")
+        .groupBy(name, "App")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("Rating").alias("_rating_sum"),
+            F.count("Rating").alias("_rating_n"),
+        )
     )
-    return exploded.groupBy(name).agg(
-        F.count("App").alias("Count"),
-        F.avg("Rating").alias("Average_Rating"),
-        F.avg("Average_Sentiment_Polarity").alias("Average_Sentiment_Polarity"),
+
+
+def rollup_pairs(pairs: DataFrame, per_app: DataFrame, name: str) -> DataFrame:
+    """Count, mean rating and mean per-app polarity per element, over pairs whose app is in ``per_app``.
+
+    Means are weighted by listing rows, so they equal plain means over the
+    joined listing rows: NULLs are skipped, one NaN makes a mean NaN.
+    """
+    joined = pairs.join(per_app, "App", "inner")
+    polarity = F.col("Average_Sentiment_Polarity")
+    rated = F.sum("_rating_n")
+    with_polarity = F.sum(F.when(polarity.isNotNull(), F.col("_n")))
+    return joined.groupBy(name).agg(
+        F.sum("_n").alias("Count"),
+        F.when(rated > 0, F.sum("_rating_sum") / rated).alias("Average_Rating"),
+        F.when(with_polarity > 0, F.sum(F.col("_n") * polarity) / with_polarity).alias(
+            "Average_Sentiment_Polarity"
+        ),
     )
 
 
@@ -72,12 +107,14 @@ def genre_metrics(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
     polarity is the unweighted mean of the per-app means. One NaN rating
     makes the genre's mean rating NaN; nothing is rounded.
     """
-    return _rollup(_matched_listings(catalog, reviews, "Genres"), "Genres", "Genre")
+    return rollup_pairs(listing_pairs(catalog, "Genres", "Genre"), reviewed_app_sentiment(reviews), "Genre")
 
 
 def category_metrics(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
     """The genre rollup per store category element instead of per genre."""
-    return _rollup(_matched_listings(catalog, reviews, "Category"), "Category", "Category")
+    return rollup_pairs(
+        listing_pairs(catalog, "Category", "Category"), reviewed_app_sentiment(reviews), "Category"
+    )
 
 
 def genre_distinct_app_metrics(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -92,21 +129,14 @@ def genre_distinct_app_metrics(catalog: DataFrame, reviews: DataFrame) -> DataFr
 def review_coverage_by_genre(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
     """Share of each genre's distinct cleaned apps that have surviving reviews.
 
-    Listings are joined to the per-app table first (both sides shuffled by
-    App); the (Genre, App) de-duplication then runs on that App-partitioned
-    output without another shuffle, and only per-genre partial counts cross
-    the network after it.
+    Genre rows are reduced to distinct (Genre, App) pairs map-side first, so
+    the join to the per-app table moves one row per pair.
     """
-    listings = clean_apps(catalog).select("App", "Genres")
+    pairs = app_genre_rows(catalog).select("Genre", "App").distinct()
     reviewed = reviewed_app_sentiment(reviews).select("App", F.lit(1).alias("_reviewed"))
-    pairs = (
-        listings.join(reviewed, "App", "left")
-        .select(F.explode("Genres").alias("Genre"), "App", "_reviewed")
-        .groupBy("Genre", "App")
-        .agg(F.max("_reviewed").alias("_reviewed"))
-    )
     return (
-        pairs.groupBy("Genre")
+        pairs.join(reviewed, "App", "left")
+        .groupBy("Genre")
         .agg(
             F.count(F.lit(1)).alias("Apps"),
             F.count("_reviewed").alias("Reviewed_Apps"),

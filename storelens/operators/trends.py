@@ -50,22 +50,18 @@ def genre_monthly_sentiment(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 def genre_review_labels(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per genre: labelled review rows of its distinct cleaned-catalogue apps, and the negative share.
 
-    Labels are counted per app in one aggregation over the review table
-    (partial aggregation absorbs hot apps), joined to the listings by App,
-    and each (Genre, App) pair is counted once however often the app is
-    listed; that de-duplication runs on the join's App partitioning.
+    Labels are counted per app in one aggregation over the review table and
+    listings are reduced to distinct (Genre, App) pairs, both with map-side
+    partial aggregation, before they are joined by App; each pair counts
+    once however often the app is listed.
     """
     labels = ["Positive", "Negative", "Neutral"]
     per_app = review_label_counts(reviews).select("App", *labels)
-    listings = clean_apps(catalog).select("App", "Genres")
-    pairs = (
-        listings.join(per_app, "App", "inner")
-        .select(F.explode("Genres").alias("Genre"), "App", *labels)
-        .groupBy("Genre", "App")
-        .agg(*[F.max(c).alias(c) for c in labels])
-    )
-    totals = pairs.groupBy("Genre").agg(
-        F.count(F.lit(1)).alias("Apps"), *[F.sum(c).alias(c) for c in labels]
+    pairs = clean_apps(catalog).select(F.explode("Genres").alias("Genre"), "App").distinct()
+    totals = (
+        pairs.join(per_app, "App", "inner")
+        .groupBy("Genre")
+        .agg(F.count(F.lit(1)).alias("Apps"), *[F.sum(c).alias(c) for c in labels])
     )
     labelled = F.col("Positive") + F.col("Negative") + F.col("Neutral")
     return totals.select(

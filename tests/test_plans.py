@@ -137,3 +137,37 @@ def test_rated_export_splits_a_hot_rating(spark):
     ratings = [r.Rating for r in ranked.select("Rating").collect()]
     ranked.unpersist()
     assert ratings == sorted(ratings, reverse=True)
+
+
+def test_hot_app_listings_are_joined_by_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from storelens.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS
+
+    n = 30000
+    # Made-up tables: a third of all listings and half of all reviews belong to one app.
+    app = F.when(F.col("id") % 3 == 0, F.lit("Hot App")).otherwise(F.concat(F.lit("app "), F.col("id").cast("string")))
+    values = {"Rating": "4.1", "Reviews": "10", "Size": "1M", "Price": "0", "LastUpdated": "January 7, 2018",
+              "Genres": "Tools", "Category": "TOOLS"}
+    catalog = spark.range(n).select(
+        *[(app if c == "App" else F.lit(values.get(c, "x"))).alias(c) for c in CATALOG_COLUMNS]
+    )
+    reviews = spark.range(n).select(
+        *[(app if c == "App" else F.lit("0.5" if c.startswith("Sentiment_") else "ok")).alias(c) for c in REVIEW_COLUMNS]
+    )
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = enrich.apps_with_sentiment(catalog, reviews)
+        assert "SortMergeJoin" in _plan(joined)
+        per_task = joined.groupBy(F.spark_partition_id()).agg(
+            F.count("Average_Sentiment_Polarity"), F.count(F.lit(1)).alias("rows")
+        )
+        sizes = [r.rows for r in per_task.collect()]
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == n
+    assert max(sizes) < 0.25 * n
