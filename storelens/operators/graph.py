@@ -12,6 +12,11 @@ smallest node of its component. Trees merge and flatten each round, so the
 number of rounds grows roughly with the logarithm of the component size
 (eight rounds for a 300-node chain in shuffled order, eleven for 3,000).
 
+Every join looks up one row per node; late rounds point most nodes of a
+large component at the same parent, so those joins are salted
+(:func:`storelens.operators.joins.lookup_join`) to spread a hot parent over
+several tasks.
+
 Each round's pointers are written as a Parquet table under the shared
 checkpoint folder and read back: the plan does not grow with the number of
 rounds, a lost executor only recomputes the current round, and the
@@ -27,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.catalog import clean_apps
+from storelens.operators.joins import lookup_join
 from storelens.operators.metrics import distinct_genre_set, genre_pairs_per_listing
 from storelens.session import new_run_folder
 
@@ -58,8 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, folder: str | None
         rounds += 1
         src_parent = labels.select(F.col("node").alias("src"), F.col("component").alias("ps"))
         dst_parent = labels.select(F.col("node").alias("dst"), F.col("component").alias("pd"))
-        downhill = (
-            links.join(src_parent, "src").join(dst_parent, "dst").filter(F.col("ps") < F.col("pd"))
+        downhill = lookup_join(lookup_join(links, src_parent, "src"), dst_parent, "dst").filter(
+            F.col("ps") < F.col("pd")
         )
         offers = (
             downhill.select(F.col("dst").alias("node"), "ps")
@@ -73,7 +79,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, folder: str | None
             F.least("component", "offered").alias("component"),
         )
         parents = hooked.select(F.col("node").alias("component"), F.col("component").alias("grandparent"))
-        jumped = hooked.join(parents, "component", "left").select(
+        jumped = lookup_join(hooked, parents, "component", "left").select(
             "node",
             F.least("component", "grandparent").alias("component"),
             (F.least("component", "grandparent") < F.col("previous")).alias("changed"),
