@@ -103,3 +103,26 @@ def test_file_readers_agree_with_line_parser(spark):
     )
     inferred = read_csv_inferred(spark, folder)
     assert inferred.columns == list(CATALOG_COLUMNS)
+
+
+def test_inference_picks_the_narrowest_type(spark):
+    from storelens.sources import csv_lines
+
+    # Made-up export: one header line, then records of every column kind.
+    lines = [
+        ("data/a.csv", 1, "small,big,real,flag,text,empty"),
+        ("data/a.csv", 2, "1,3000000000,1.5,true,x,"),
+        ("data/a.csv", 3, "-2,4,NaN,FALSE,nan,"),
+        ("data/a.csv", 4, "3,5,1e-3,true,4,"),
+        ("other/b.csv", 2, "zzz,zzz,zzz,zzz,zzz,zzz"),
+    ]
+    df = spark.createDataFrame(lines, "file string, line_no int, line string")
+    names = csv_lines.header_names(df, "data/")
+    assert names == ["small", "big", "real", "flag", "text", "empty"]
+    records = csv_lines.parse_records(df, "data/", names)
+    types = csv_lines.infer_types(records, names)
+    assert types == {"small": "int", "big": "bigint", "real": "double", "flag": "boolean",
+                     "text": "string", "empty": "string"}
+    typed = csv_lines.cast_inferred(records, types)
+    row = typed.filter("line_no = 2").first()
+    assert (row.small, row.big, row.real, row.flag, row.text, row.empty) == (1, 3000000000, 1.5, True, "x", None)
