@@ -227,3 +227,26 @@ def test_delimited_round_trip_is_exact(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="storelens-golden-"), "text")
     write_delimited(df, out, single_file=True)
     assert tuple(read_delimited(spark, out, df.schema).first()) == values
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_row_count_invariants(spark, folder):
+    from storelens.plans import core
+    from tests.conftest import data_dir
+
+    d = data_dir(folder)
+    catalog = spark.read.parquet(f"{d}/app_catalog.parquet")
+    reviews_df = spark.read.parquet(f"{d}/app_reviews.parquet")
+    assert enrich.apps_with_sentiment(catalog, reviews_df).count() == cat.clean_apps(catalog).count()
+    counts = enrich.genre_metrics(catalog, reviews_df).agg(F.sum("Count")).first()[0]
+    assert counts == enrich.genre_app_sentiment_matches(catalog, reviews_df).count()
+    assert core.reviewed_app_sentiment(spark, d).count() <= core.app_sentiment(spark, d).count()
+
+
+def test_failed_write_raises(spark, apps):
+    folder = tempfile.mkdtemp(prefix="storelens-golden-")
+    blocker = os.path.join(folder, "not-a-folder")
+    with open(blocker, "w") as f:
+        f.write("x")
+    with pytest.raises(Exception):
+        write_parquet_gzip(cat.clean_apps(apps), os.path.join(blocker, "out"))
