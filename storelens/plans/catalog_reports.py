@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import graph, metrics, quality, review_stats, trends
+from storelens.operators import graph, history, metrics, quality, review_stats, trends
 from storelens.plans.core import catalog_table, reviews_table
 from storelens.session import new_run_folder
 from storelens.sources.tables import load_table
@@ -141,3 +141,8 @@ def genre_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: labelled review rows of its apps and the share that is negative."""
     return trends.genre_review_labels(catalog_table(spark, data_dir), reviews_table(spark, data_dir))
+
+
+def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, the fields that changed between consecutive distinct dated listings."""
+    return history.catalog_change_log(catalog_table(spark, data_dir))

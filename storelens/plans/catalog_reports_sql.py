@@ -199,3 +199,17 @@ SELECT g.Genre, count(*) AS Apps, sum(Positive)::BIGINT AS Positive, sum(Negativ
        CASE WHEN sum(Positive + Negative + Neutral) > 0
             THEN sum(Negative) / sum(Positive + Negative + Neutral) END AS Negative_Share
 FROM g JOIN a ON g.App = a.App GROUP BY g.Genre"""
+
+_CHANGE = ["Category", "Rating", "Reviews", "Size", "Installs", "Type", "Price", "Content_Rating",
+           "Genres", "Last_Updated", "Current_Version", "Minimum_Android_Version"]
+_ORDER = ["Last_Updated", "Reviews", "Rating", "Size", "Price", "Category", "Genres", "Installs",
+          "Type", "Content_Rating", "Current_Version", "Minimum_Android_Version"]
+_WINDOW = "PARTITION BY App ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in _ORDER)
+_LAGS = ", ".join(f"lag({c}) OVER ({_WINDOW}) AS p_{c}" for c in _CHANGE)
+_FLAGS = ", ".join(f"CASE WHEN p_{c} IS DISTINCT FROM {c} THEN '{c}' END" for c in _CHANGE)
+
+CATALOG_CHANGE_LOG_SQL = f"""SELECT App, p_Last_Updated AS From_Updated, Last_Updated AS To_Updated,
+  list_filter([{_FLAGS}], lambda x: x IS NOT NULL) AS Changed_Fields,
+FROM (SELECT *, {_LAGS}, row_number() OVER ({_WINDOW}) AS rn
+      FROM (SELECT DISTINCT * FROM ({CLEAN}) WHERE Last_Updated IS NOT NULL))
+WHERE rn > 1"""

@@ -32,6 +32,7 @@ CASES = {
     "catalog_validation_report": sql.CATALOG_VALIDATION_REPORT_SQL,
     "genre_monthly_sentiment": sql.GENRE_MONTHLY_SENTIMENT_SQL,
     "genre_review_labels": sql.GENRE_REVIEW_LABELS_SQL,
+    "catalog_change_log": sql.CATALOG_CHANGE_LOG_SQL,
 }
 
 
@@ -96,3 +97,37 @@ def test_genre_components_brute_force(spark, folder):
     want = _components_by_union_find(pairs, nodes)
     got = {r.Genre: (r.Component, r.Size) for r in jobs.genre_components(spark, d).collect()}
     assert got == want
+
+
+def test_change_log_on_a_long_made_up_history(spark):
+    import random
+
+    import duckdb
+    import pyarrow as pa
+
+    from storelens.operators.history import catalog_change_log
+    from storelens.schemas import CATALOG_COLUMNS, CATALOG_SCHEMA
+    from tests.compare import rows_of, sql_rows
+
+    rng = random.Random(5)
+    months = ["January", "February", "March", "May", "August"]
+    rows = []
+    # Made-up listings: two apps with many re-listings over five months, copies included.
+    for app in ("Hot App", "Other App"):
+        for i in range(60):
+            rows.append({
+                "App": app, "Category": rng.choice(["TOOLS", "GAME;KIDS"]),
+                "Rating": rng.choice(["4.1", "NaN", "3.9", "bad"]), "Reviews": rng.choice(["10", "12", "3.0M"]),
+                "Size": rng.choice(["1M", "2M"]), "Installs": "100+", "Type": "Free",
+                "Price": rng.choice(["0", "$1.99"]), "ContentRating": "Everyone", "Genres": "Tools",
+                "LastUpdated": f"{rng.choice(months)} {rng.randint(1, 3)}, 2018",
+                "CurrentVer": rng.choice(["1.0", "1.1"]), "AndroidVer": "4.0 and up",
+            })
+    rows += rows[:15]
+    got = catalog_change_log(spark.createDataFrame([tuple(r[c] for c in CATALOG_COLUMNS) for r in rows], CATALOG_SCHEMA))
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    con.register("app_catalog", pa.Table.from_pylist(rows))
+    want = sql_rows(con, sql.CATALOG_CHANGE_LOG_SQL)
+    assert len(want) > 20
+    assert rows_of(got) == want
