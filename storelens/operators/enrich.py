@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_finite, parse_number
 from storelens.operators.catalog import clean_apps
-from storelens.operators.joins import SALT, replicated_lookup, salted_rows, lookup_join
+from storelens.operators.joins import SALT, lookup_join, replicated_lookup, salted_rows, scan_position
 from storelens.operators.reviews import readable_row, reviewed_app_sentiment
 
 
@@ -27,12 +27,14 @@ def enrich_left(left: DataFrame, right: DataFrame, key: str = "App") -> DataFram
     """Left outer equi-join in SQL with USING semantics: key first, then left, then right.
 
     ``right`` holds one row per key; the left rows of a key are spread over
-    several tasks by a salt that both sides share.
+    several tasks by a salt that both sides share. ``left`` must come
+    straight from a file scan: the salt is the row's position there, which
+    also splits large groups of identical rows.
     """
     spark = left.sparkSession
     joined = spark.sql(
         f"SELECT * FROM {{left}} LEFT OUTER JOIN {{right}} USING (`{key}`, `{SALT}`)",
-        left=salted_rows(left),
+        left=salted_rows(left, salt_by=scan_position()),
         right=replicated_lookup(right),
     )
     return joined.drop(SALT)
@@ -57,7 +59,9 @@ def genre_app_sentiment_matches(catalog: DataFrame, reviews: DataFrame) -> DataF
     moves one row per listing rather than one per (listing, genre).
     """
     listings = clean_apps(catalog).select("App", "Genres", "Rating")
-    matched = lookup_join(listings, reviewed_app_sentiment(reviews), "App", "inner")
+    matched = lookup_join(
+        listings, reviewed_app_sentiment(reviews), "App", "inner", salt_by=scan_position()
+    )
     return matched.select(
         F.explode("Genres").alias("Genre"), "App", "Rating", "Average_Sentiment_Polarity"
     )

@@ -1,26 +1,39 @@
-"""Joining listing-level rows to a table that holds at most one row per key.
+"""Joining row-level data to a table that holds at most one row per key.
 
 A plain equi-join sends every row of a key to one task. When one app holds a
 large share of the listings (or of identical copies of one listing), that
 task does a large share of the work alone. ``lookup_join`` spreads the rows
-side over ``salts`` slots by a per-row sequence number, and copies each
-lookup row into every slot, so the rows of one key are joined by ``salts``
-tasks. The lookup side, already aggregated to one row per key, is the one
-that grows ``salts``-fold; results are exactly those of the plain join.
+side over ``salts`` slots and copies each lookup row into every slot, so the
+rows of one key are joined by ``salts`` tasks. The lookup side, already
+aggregated to one row per key, is the one that grows ``salts``-fold; results
+are exactly those of the plain join.
+
+The slot of a row must be the same if a task is re-run after a lost
+executor. By default it is a hash of the row's content, which always is.
+Identical copies of a row share that hash, so to split a large group of
+copies pass :func:`scan_position`, which numbers rows by their position in
+the input files and is reproducible as long as the rows come straight from
+a file scan through narrow transformations (not from a shuffle).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 8
 SALT = "_salt"
 
 
-def salted_rows(rows: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """``rows`` with a slot number in [0, salts) taken from a per-row sequence number."""
-    return rows.withColumn(SALT, F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+def scan_position() -> Column:
+    """Row number within the input splits; reproducible only for rows read directly from files."""
+    return F.monotonically_increasing_id()
+
+
+def salted_rows(rows: DataFrame, salts: int = DEFAULT_SALTS, salt_by: Column | None = None) -> DataFrame:
+    """``rows`` with a slot number in [0, salts) from ``salt_by`` (default: a hash of all columns)."""
+    basis = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in rows.columns])
+    return rows.withColumn(SALT, F.pmod(basis, F.lit(salts)))
 
 
 def replicated_lookup(lookup: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -29,8 +42,13 @@ def replicated_lookup(lookup: DataFrame, salts: int = DEFAULT_SALTS) -> DataFram
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salts: int = DEFAULT_SALTS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: int = DEFAULT_SALTS,
+    salt_by: Column | None = None,
 ) -> DataFrame:
     """``rows`` joined on ``key`` to ``lookup`` (one row per key): key first, then rows, then lookup columns."""
-    joined = salted_rows(rows, salts).join(replicated_lookup(lookup, salts), [key, SALT], how)
+    joined = salted_rows(rows, salts, salt_by).join(replicated_lookup(lookup, salts), [key, SALT], how)
     return joined.drop(SALT)
