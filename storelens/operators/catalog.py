@@ -81,7 +81,9 @@ def best_apps(catalog: DataFrame, min_rating: float = 4.0) -> DataFrame:
     other columns keep their raw names and text. Equal ratings keep their
     input order: a per-row sequence number is the second sort key, which also
     lets the range partitioner of the global sort split a very common rating
-    (or many identical rows) across tasks instead of sending it to one.
+    (or many identical rows) across tasks instead of sending it to one. The
+    rows come straight from the file scan, so the numbering is the same when
+    a task is re-run.
     """
     typed = catalog.select(
         *[parse_number(c).alias(c) if c == "Rating" else F.col(c) for c in CATALOG_COLUMNS]
