@@ -5,7 +5,8 @@
 
 Jobs that export files write to ``--output`` themselves (or, without it, to a
 fresh folder below ``spark.checkpoint.dir``); for the other jobs ``--output``
-writes the result as Parquet, replacing the folder. Without ``--output`` the
+writes the result as Parquet. An existing output folder is replaced only
+with ``--replace``. Without ``--output`` the
 first ``--show`` rows are printed. The session comes from the usual
 ``spark-submit`` / ``spark-defaults.conf`` settings.
 """
@@ -20,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from storelens.plans import catalog_reports, core, estimates, ingest, learning, streams
+from storelens.sources.files import write_mode
 
 _MODULES = (core, catalog_reports, ingest, streams, estimates, learning)
 
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the Parquet tables")
     parser.add_argument("--output", help="output folder")
+    parser.add_argument("--replace", action="store_true", help="replace an existing --output folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -55,12 +58,13 @@ def main(argv: list[str] | None = None) -> int:
     writes_itself = "output" in inspect.signature(job).parameters or "folder" in inspect.signature(job).parameters
     if args.output and writes_itself:
         key = "output" if "output" in inspect.signature(job).parameters else "folder"
-        result = job(spark, args.data_dir, **{key: args.output})
+        extra = {"replace": args.replace} if "replace" in inspect.signature(job).parameters else {}
+        result = job(spark, args.data_dir, **{key: args.output}, **extra)
         print(f"{args.job}: written to {args.output}")
     else:
         result = job(spark, args.data_dir)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode(write_mode(args.replace)).parquet(args.output)
             print(f"{args.job}: written to {args.output}")
     if not args.output:
         result.show(args.show, truncate=False)

@@ -38,7 +38,8 @@ from storelens.session import new_run_folder
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to a new folder of this run and read it back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

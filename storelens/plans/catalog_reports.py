@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators import graph, history, metrics, quality, review_stats, trends
 from storelens.plans.core import catalog_table, reviews_table
 from storelens.session import new_run_folder
+from storelens.sources.files import write_mode
 from storelens.sources.tables import load_table
 
 
@@ -55,12 +56,15 @@ def top_apps_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_latest_per_app(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Write the one-row-per-app catalogue as a Parquet table (replacing it) and read it back."""
+    """Write the one-row-per-app catalogue as a Parquet table and read it back.
+
+    ``replace=True`` replaces the previous version of the table at ``output``.
+    """
     output = output or new_run_folder(spark, "catalog_latest_per_app")
     metrics.catalog_latest_per_app(catalog_table(spark, data_dir)).write.mode(
-        "overwrite"
+        write_mode(replace)
     ).parquet(output)
     return spark.read.parquet(output)
 
@@ -101,27 +105,31 @@ def review_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_stats.review_word_frequencies(reviews_table(spark, data_dir))
 
 
-def review_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def review_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """Write review rows split by Status in one pass and read all of them back.
 
     ``<output>/Status=valid`` holds the accepted rows; the other ``Status=``
     folders (``empty``, ``placeholder``, ``bad_number``) are the quarantine.
     """
     output = output or new_run_folder(spark, "review_quarantine")
-    quality.review_quarantine(reviews_table(spark, data_dir)).write.mode("overwrite").partitionBy(
+    quality.review_quarantine(reviews_table(spark, data_dir)).write.mode(write_mode(replace)).partitionBy(
         "Status"
     ).parquet(output)
     return spark.read.parquet(output)
 
 
-def catalog_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def catalog_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
+) -> DataFrame:
     """Write catalogue rows split by Reason in one pass and read all of them back.
 
     ``<output>/Reason=ok`` holds the accepted rows; every other ``Reason=``
     folder is quarantine, named by the first rule the rows break.
     """
     output = output or new_run_folder(spark, "catalog_quarantine")
-    quality.catalog_quarantine(catalog_table(spark, data_dir)).write.mode("overwrite").partitionBy(
+    quality.catalog_quarantine(catalog_table(spark, data_dir)).write.mode(write_mode(replace)).partitionBy(
         "Reason"
     ).parquet(output)
     return spark.read.parquet(output)

@@ -46,16 +46,18 @@ def best_apps(
     output: str | None = None,
     single_file: bool = False,
     min_rating: float = 4.0,
+    replace: bool = False,
 ) -> DataFrame:
     """Export complete rows rated >= ``min_rating``, best first, as §-separated text.
 
     With ``single_file`` the folder holds one part file whose line order is the
     rating order; otherwise part files are written in parallel and their
-    name order is the rating order.
+    name order is the rating order. An existing ``output`` is replaced only
+    with ``replace=True``.
     """
     output = output or new_run_folder(spark, "best_apps")
     write_delimited(cat.best_apps(catalog_table(spark, data_dir), min_rating), output,
-                    single_file=single_file)
+                    single_file=single_file, replace=replace)
     return read_delimited(spark, output, BEST_APPS_SCHEMA)
 
 
@@ -76,22 +78,24 @@ def reviewed_app_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apps_with_sentiment(
-    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Write the enriched catalogue as gzip Parquet and return it read back."""
     output = output or new_run_folder(spark, "apps_with_sentiment")
     df = enrich.apps_with_sentiment(catalog_table(spark, data_dir), reviews_table(spark, data_dir))
-    write_parquet_gzip(df, output, single_file=single_file)
+    write_parquet_gzip(df, output, single_file=single_file, replace=replace)
     return spark.read.parquet(output)
 
 
 def genre_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Write the per-genre rollup as gzip Parquet and return it read back."""
     output = output or new_run_folder(spark, "genre_metrics")
     df = enrich.genre_metrics(catalog_table(spark, data_dir), reviews_table(spark, data_dir))
-    write_parquet_gzip(df, output, single_file=single_file)
+    write_parquet_gzip(df, output, single_file=single_file, replace=replace)
     return spark.read.parquet(output)
 
 

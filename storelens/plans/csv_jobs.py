@@ -44,11 +44,12 @@ def app_sentiment_from_csv(spark: SparkSession, reviews_path: str, **options) ->
 
 
 def best_apps_to_text(
-    spark: SparkSession, catalog_path: str, output: str, single_file: bool = False, **options
+    spark: SparkSession, catalog_path: str, output: str, single_file: bool = False,
+    replace: bool = False, **options,
 ) -> None:
     """Complete rows rated at least 4.0, best first, as headered §-separated text."""
     write_delimited(cat.best_apps(read_catalog_csv(spark, catalog_path, **options)), output,
-                    single_file=single_file)
+                    single_file=single_file, replace=replace)
 
 
 def clean_apps_from_csv(spark: SparkSession, catalog_path: str, **options) -> DataFrame:
@@ -57,19 +58,19 @@ def clean_apps_from_csv(spark: SparkSession, catalog_path: str, **options) -> Da
 
 def apps_with_sentiment_to_parquet(
     spark: SparkSession, catalog_path: str, reviews_path: str, output: str,
-    single_file: bool = False, **options,
+    single_file: bool = False, replace: bool = False, **options,
 ) -> None:
     df = enrich.apps_with_sentiment(
         read_catalog_csv(spark, catalog_path, **options), read_reviews_csv(spark, reviews_path, **options)
     )
-    write_parquet_gzip(df, output, single_file=single_file)
+    write_parquet_gzip(df, output, single_file=single_file, replace=replace)
 
 
 def genre_metrics_to_parquet(
     spark: SparkSession, catalog_path: str, reviews_path: str, output: str,
-    single_file: bool = False, **options,
+    single_file: bool = False, replace: bool = False, **options,
 ) -> None:
     df = enrich.genre_metrics(
         read_catalog_csv(spark, catalog_path, **options), read_reviews_csv(spark, reviews_path, **options)
     )
-    write_parquet_gzip(df, output, single_file=single_file)
+    write_parquet_gzip(df, output, single_file=single_file, replace=replace)

@@ -2,10 +2,11 @@
 
 Reading keeps Spark's CSV defaults (backslash escape, one record per line) so
 files exported by earlier runs read back the same way; any reader option can
-be passed through. Writers replace the target folder and, by default, write
-in parallel; ``single_file=True`` funnels the result through one task to get
-a single part file, which serialises the last stage and is meant for small
-exports only.
+be passed through. Writers refuse to touch an existing target folder unless
+the caller asks for it to be replaced (``replace=True``); they write in
+parallel by default, and ``single_file=True`` funnels the result through one
+task to get a single part file, which serialises the last stage and is meant
+for small exports only.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from pyspark.sql.types import StructType
 SECTION_SIGN = "§"
 
 
+def write_mode(replace: bool) -> str:
+    """Spark save mode: replace the target only when the caller asked for it."""
+    return "overwrite" if replace else "errorifexists"
+
+
 def read_csv_typed(
     spark: SparkSession, path: str, schema: StructType, **options
 ) -> DataFrame:
@@ -32,12 +38,12 @@ def read_csv_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def write_delimited(
-    df: DataFrame, path: str, sep: str = SECTION_SIGN, single_file: bool = False
+    df: DataFrame, path: str, sep: str = SECTION_SIGN, single_file: bool = False, replace: bool = False
 ) -> None:
-    """Replace ``path`` with headered delimited text; blanks around values are kept."""
+    """Write headered delimited text to ``path``; blanks around values are kept."""
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode(write_mode(replace))
         .option("header", True)
         .option("sep", sep)
         .option("encoding", "UTF-8")
@@ -74,7 +80,9 @@ def read_delimited(
     )
 
 
-def write_parquet_gzip(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with gzip-compressed Parquet."""
+def write_parquet_gzip(
+    df: DataFrame, path: str, single_file: bool = False, replace: bool = False
+) -> None:
+    """Write gzip-compressed Parquet to ``path``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("compression", "gzip").parquet(path)
+    out.write.mode(write_mode(replace)).option("compression", "gzip").parquet(path)

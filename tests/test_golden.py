@@ -159,7 +159,9 @@ def test_section_sign_export_round_trip(spark, apps):
     assert "App§Category§Rating".encode("utf-8") in raw.splitlines()[0]
     back = read_delimited(spark, out, ranked.schema)
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in ranked.collect()]
-    write_delimited(ranked.limit(1), out, single_file=True)
+    with pytest.raises(Exception):
+        write_delimited(ranked.limit(1), out, single_file=True)
+    write_delimited(ranked.limit(1), out, single_file=True, replace=True)
     assert read_delimited(spark, out, ranked.schema).count() == 1
 
 
