@@ -18,7 +18,8 @@ NON_LETTERS = r"[^\p{L}]+"
 def app_review_counts(reviews: DataFrame) -> DataFrame:
     """Review rows per App and their share of all rows (the per-app skew profile)."""
     per_app = reviews.groupBy("App").agg(F.count(F.lit(1)).alias("Review_Rows"))
-    total = reviews.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the per-app table, so its plan reuses the same shuffle.
+    total = per_app.agg(F.sum("Review_Rows")).scalar()
     return per_app.select("App", "Review_Rows", (F.col("Review_Rows") / total).alias("Share"))
 
 
