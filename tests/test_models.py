@@ -67,3 +67,18 @@ def test_topics_assign_every_written_review(spark, folder):
     written = reviews.filter(F.col("Translated_Review").isNotNull() & (F.col("Translated_Review") != "nan"))
     assert df.count() == written.count()
     assert df.filter(F.col("Topic").isNull() | (F.size("Topic_Terms") == 0)).count() == 0
+
+
+def test_clusters_are_a_k_means_fixpoint(spark, folder):
+    """Recomputed in NumPy: almost every app is nearest to the mean of its own cluster."""
+    import numpy as np
+
+    rows = learning.app_clusters(spark, folder).collect()
+    x = np.array([[r.Rating, r.Log_Reviews, r.Size, r.Price_EUR, r.Log_Installs] for r in rows], dtype=float)
+    labels = np.array([r.Cluster for r in rows])
+    std = x.std(axis=0, ddof=1)
+    z = (x - x.mean(axis=0)) / np.where(std > 0, std, 1.0)
+    ids = sorted(set(labels))
+    centres = np.array([z[labels == c].mean(axis=0) for c in ids])
+    nearest = np.array(ids)[np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)]
+    assert (nearest == labels).mean() >= 0.98
