@@ -122,11 +122,18 @@ def category_metrics(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def genre_distinct_app_metrics(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per genre: joined listing rows next to distinct reviewed apps among them."""
+    """Per genre: joined listing rows next to distinct reviewed apps among them.
+
+    Built on the (Genre, App) pairs of :func:`listing_pairs`: rows are the
+    summed listing counts and apps the number of pairs, so no distinct count
+    and no listing-level join is needed.
+    """
+    reviewed = reviewed_app_sentiment(reviews).select("App")
     return (
-        genre_app_sentiment_matches(catalog, reviews)
+        listing_pairs(catalog, "Genres", "Genre")
+        .join(reviewed, "App", "inner")
         .groupBy("Genre")
-        .agg(F.count(F.lit(1)).alias("Rows"), F.count_distinct("App").alias("Apps"))
+        .agg(F.sum("_n").alias("Rows"), F.count(F.lit(1)).alias("Apps"))
     )
 
 
