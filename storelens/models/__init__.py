@@ -8,6 +8,7 @@ at labels, so a text is either entirely held out or entirely trained on.
 """
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -18,10 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     as a handful of splits would run on a handful of cores. Large inputs
     already have more splits than slots and are left as they are.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkException):
+        # Sessions without a SparkContext handle (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def training_set(df: DataFrame) -> DataFrame:

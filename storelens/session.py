@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -18,7 +19,12 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except (AttributeError, PySparkException):
+            root = None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; configure a shared folder for job outputs"
