@@ -107,12 +107,19 @@ def review_topics(
         lda = LDA(k=k, maxIter=20, optimizer="online", seed=11, topicDistributionCol="_mix").fit(corpus)
     finally:
         corpus.unpersist()
-    vocab = featurize.stages[2].vocabulary
-    topic_terms = lda.describeTopics(terms).select(
-        F.col("topic").alias("Topic"),
-        F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1)).alias(
-            "Topic_Terms"
-        ),
+    # The fitted vocabulary (at most ``vocabulary`` words) lives on the driver already;
+    # topic term indices are mapped to words with a join against it.
+    spark = reviews.sparkSession
+    words_df = spark.createDataFrame(
+        list(enumerate(featurize.stages[2].vocabulary)), "term_index int, term string"
+    )
+    topic_terms = (
+        lda.describeTopics(terms)
+        .select(F.col("topic").alias("Topic"), F.posexplode("termIndices").alias("_pos", "term_index"))
+        .join(F.broadcast(words_df), "term_index")
+        .groupBy("Topic")
+        .agg(F.array_sort(F.collect_list(F.struct("_pos", "term"))).alias("_terms"))
+        .select("Topic", F.col("_terms.term").alias("Topic_Terms"))
     )
     mix = vector_to_array(F.col("_mix"))
     assigned = lda.transform(featurize.transform(written)).select(
