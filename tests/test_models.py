@@ -82,3 +82,14 @@ def test_clusters_are_a_k_means_fixpoint(spark, folder):
     centres = np.array([z[labels == c].mean(axis=0) for c in ids])
     nearest = np.array(ids)[np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)]
     assert (nearest == labels).mean() >= 0.98
+
+
+def test_other_models_report_only_held_out_rows(spark, folder):
+    from pyspark.sql import functions as F
+
+    from storelens.models.review_text import held_out
+
+    polarity = learning.polarity_regression_model(spark, folder)
+    assert polarity.filter(~held_out(F.col("Translated_Review"))).count() == 0
+    ratings = learning.rating_prediction_model(spark, folder)
+    assert ratings.count() > 0 and ratings.filter(~held_out(F.col("App"))).count() == 0
