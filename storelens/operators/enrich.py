@@ -9,7 +9,7 @@ between broadcast and sort-merge.
 One app may hold a large share of the listings. Rollups therefore reduce
 the catalogue side to one row per (genre, app) with map-side partial
 aggregation before joining, and joins whose output is listing-level spread
-each app's listings over several tasks (:func:`lookup_join`).
+the listings of the heaviest apps over many tasks (:func:`hot_lookup_join`).
 """
 
 from __future__ import annotations
@@ -19,23 +19,24 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_finite, parse_number
 from storelens.operators.catalog import clean_apps
-from storelens.operators.joins import SALT, lookup_join, replicated_lookup, salted_rows, scan_position
+from storelens.operators.joins import SALT, hot_lookup_join, hot_salted, scan_position
 from storelens.operators.reviews import readable_row, reviewed_app_sentiment
 
 
 def enrich_left(left: DataFrame, right: DataFrame, key: str = "App") -> DataFrame:
     """Left outer equi-join in SQL with USING semantics: key first, then left, then right.
 
-    ``right`` holds one row per key; the left rows of a key are spread over
-    several tasks by a salt that both sides share. ``left`` must come
-    straight from a file scan: the salt is the row's position there, which
-    also splits large groups of identical rows.
+    ``right`` holds one row per key; the left rows of the heaviest keys are
+    spread over many tasks by a salt that both sides share. ``left`` must
+    come straight from a file scan: the salt is the row's position there,
+    which also splits large groups of identical rows.
     """
     spark = left.sparkSession
+    salted, spread = hot_salted(left, right, key, salt_by=scan_position())
     joined = spark.sql(
         f"SELECT * FROM {{left}} LEFT OUTER JOIN {{right}} USING (`{key}`, `{SALT}`)",
-        left=salted_rows(left, salt_by=scan_position()),
-        right=replicated_lookup(right),
+        left=salted,
+        right=spread,
     )
     return joined.drop(SALT)
 
@@ -59,7 +60,7 @@ def genre_app_sentiment_matches(catalog: DataFrame, reviews: DataFrame) -> DataF
     moves one row per listing rather than one per (listing, genre).
     """
     listings = clean_apps(catalog).select("App", "Genres", "Rating")
-    matched = lookup_join(
+    matched = hot_lookup_join(
         listings, reviewed_app_sentiment(reviews), "App", "inner", salt_by=scan_position()
     )
     return matched.select(

@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 8
 SALT = "_salt"
+HOT = "_hot"
+
+# Hot-key salting: how many heavy keys are tracked, and over how many slots each is spread.
+HOT_KEYS = 64
+HOT_SALTS = 64
 
 
 def scan_position() -> Column:
@@ -52,3 +57,48 @@ def lookup_join(
     """``rows`` joined on ``key`` to ``lookup`` (one row per key): key first, then rows, then lookup columns."""
     joined = salted_rows(rows, salts, salt_by).join(replicated_lookup(lookup, salts), [key, SALT], how)
     return joined.drop(SALT)
+
+
+def hot_keys(rows: DataFrame, key: str, k: int = HOT_KEYS, max_tracked: int = 10000) -> DataFrame:
+    """The (at most ``k``) most frequent values of ``key``, found with a one-pass frequent-items sketch."""
+    top = rows.agg(F.expr(f"approx_top_k(`{key}`, {k}, {max_tracked})").alias("_top"))
+    return top.select(F.explode("_top").alias("_item")).select(F.col("_item.item").alias(key))
+
+
+def hot_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salts: int = HOT_SALTS,
+    salt_by: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both join inputs with a ``_salt`` column that spreads only the heaviest keys over ``salts`` slots.
+
+    The heavy keys are found first (:func:`hot_keys`, at most ``HOT_KEYS``
+    values, so broadcasting them is bounded). Rows of other keys keep slot 0
+    and their lookup row is not copied, so the lookup side grows by at most
+    ``HOT_KEYS * salts`` rows however large it is.
+    """
+    hot = F.broadcast(hot_keys(rows, key).withColumn(HOT, F.lit(True)))
+    basis = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in rows.columns])
+    salted = (
+        rows.join(hot, key, "left")
+        .withColumn(SALT, F.when(F.col(HOT), F.pmod(basis, F.lit(salts))).otherwise(F.lit(0)))
+        .drop(HOT)
+    )
+    copies = F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    spread = lookup.join(hot, key, "left").withColumn(SALT, F.explode(copies)).drop(HOT)
+    return salted, spread
+
+
+def hot_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    salts: int = HOT_SALTS,
+    salt_by: Column | None = None,
+) -> DataFrame:
+    """:func:`lookup_join` that spreads only the heaviest keys, each over ``salts`` slots."""
+    salted, spread = hot_salted(rows, lookup, key, salts, salt_by)
+    return salted.join(spread, [key, SALT], how).drop(SALT)
