@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.bpe import decode_ids, encode_texts
+from storelens.llm.embeddings import near_vector_components
 from storelens.llm.language import identify_language, train_language_model
+from storelens.llm.licenses import find_licenses
 from storelens.llm.mixing import mix_sources
 from storelens.llm.near_duplicates import near_duplicate_components
+from storelens.llm.training_order import write_training_order
+from storelens.llm.url_filter import Rule, judge_urls, train_url_model
 from storelens.sources.tables import load_table
 
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its token count and digests of its token ids and of the bytes that they decode to."""
@@ -48,3 +60,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(load_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies"
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence phrases and licences that its text names."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_licenses(docs).select("doc_id", "licenses.*")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its address is allowed or blocked, and by which rule."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES, train_url_model(spark)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its number of near copies (cosine 0.95 or more) and the group that they form."""
+    return near_vector_components(load_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as shards in training order; per sequence, its place and its documents."""
+    return write_training_order(load_table(spark, data_dir, "documents")).withColumnRenamed("keys", "doc_ids")
