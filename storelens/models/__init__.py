@@ -8,28 +8,20 @@ at labels, so a text is either entirely held out or entirely trained on.
 """
 
 from pyspark import StorageLevel
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's task slots when it has fewer partitions than slots.
+    """``df`` dealt evenly over the session's shuffle partitions.
 
     Per-row model work (tokenising, inference) is CPU-bound; an input read
-    as a handful of splits would run on a handful of cores. Large inputs
-    already have more splits than slots and are left as they are.
+    as a handful of splits would run on a handful of cores.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, PySparkException):
-        # Sessions without a SparkContext handle (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(slots) if partitions < slots else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def training_set(df: DataFrame) -> DataFrame:
-    """Persist a training set for an iterative fit, spread over at least the cluster's task slots.
+    """Persist a training set for an iterative fit, spread over the shuffle partitions.
 
     Iterative optimisers scan their input once per iteration; a small input
     read as a few splits would otherwise keep most executors idle. Call

@@ -23,6 +23,8 @@ from storelens.models import spread, training_set
 from storelens.schemas import SENTIMENT_LABELS
 
 TEXT = "Translated_Review"
+# Far more words than can reach the least share of reviews that vocabularies ask for.
+MOST_WORDS = 1 << 20
 
 
 def held_out(text: Column, percent: int = 15, seed: int = 7) -> Column:
@@ -30,7 +32,7 @@ def held_out(text: Column, percent: int = 15, seed: int = 7) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), text), F.lit(100)) < percent
 
 
-def _text_features(min_doc_share: float = 0.01, vocabulary: int = 5000) -> list:
+def _text_features(min_doc_share: float = 0.01) -> list:
     """Letter-run words, counted over a vocabulary of words found in at least ``min_doc_share`` of texts.
 
     Counts are L1-normalised so a review's features are word shares. Rare
@@ -38,7 +40,7 @@ def _text_features(min_doc_share: float = 0.01, vocabulary: int = 5000) -> list:
     left out of the vocabulary instead of being fitted as noise.
     """
     words = RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern=r"\p{L}+", gaps=False, toLowercase=True)
-    counts = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocabulary, minDF=min_doc_share)
+    counts = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=MOST_WORDS, minDF=min_doc_share)
     shares = Normalizer(inputCol="_tf", outputCol="features", p=1.0)
     return [words, counts, shares]
 
@@ -86,7 +88,7 @@ def polarity_regression_model(reviews: DataFrame) -> DataFrame:
 
 
 def review_topics(
-    reviews: DataFrame, k: int = 8, min_doc_share: float = 0.005, vocabulary: int = 5000, terms: int = 8
+    reviews: DataFrame, k: int = 8, min_doc_share: float = 0.005, terms: int = 8
 ) -> DataFrame:
     """Discover ``k`` topics with online LDA over written reviews and give each review its main topic.
 
@@ -95,19 +97,19 @@ def review_topics(
     vectors are persisted for the iterative fit only (memory, then disk) and
     released right after. Returns App, the review text, Topic (0-based),
     Topic_Weight (its share in the review) and Topic_Terms (the topic's most
-    weighted words).
+    weighted words); the three are null for a review without any known word.
     """
     written = spread(reviews.filter(F.col(TEXT).isNotNull() & (F.col(TEXT) != "nan")).select("App", TEXT))
     words = RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern=r"\p{L}{3,}", gaps=False)
     stop = StopWordsRemover(inputCol="_words", outputCol="_terms")
-    counts = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, minDF=min_doc_share)
+    counts = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=MOST_WORDS, minDF=min_doc_share)
     featurize = Pipeline(stages=[words, stop, counts]).fit(written)
     corpus = training_set(featurize.transform(written).select("features"))
     try:
-        lda = LDA(k=k, maxIter=20, optimizer="online", seed=11, topicDistributionCol="_mix").fit(corpus)
+        lda = LDA(k=k, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=11, topicDistributionCol="_mix").fit(corpus)
     finally:
         corpus.unpersist()
-    # The fitted vocabulary (at most ``vocabulary`` words) lives on the driver already;
+    # The fitted vocabulary lives on the driver already;
     # topic term indices are mapped to words with a join against it.
     spark = reviews.sparkSession
     words_df = spark.createDataFrame(
@@ -122,12 +124,13 @@ def review_topics(
         .select("Topic", F.col("_terms.term").alias("Topic_Terms"))
     )
     mix = vector_to_array(F.col("_mix"))
+    known = F.array_max(mix) > 0  # a review without any word of the vocabulary has no mix
     assigned = lda.transform(featurize.transform(written)).select(
         "App",
         TEXT,
-        (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("Topic"),
-        F.array_max(mix).alias("Topic_Weight"),
+        F.when(known, F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("Topic"),
+        F.when(known, F.array_max(mix)).alias("Topic_Weight"),
     )
-    return assigned.join(F.broadcast(topic_terms), "Topic").select(
+    return assigned.join(F.broadcast(topic_terms), "Topic", "left").select(
         "App", TEXT, "Topic", "Topic_Weight", "Topic_Terms"
     )

@@ -10,14 +10,12 @@ sketch size, not by the group size.
 * Rating quartiles: ``percentile_approx`` (Greenwald-Khanna), whose returned
   values are ratings present in the group with rank error at most
   ``n / accuracy``.
-* Most-reviewed apps: ``approx_top_k``, a frequent-items sketch tracking
-  ``max_tracked`` items; each estimate is within about ``3.5 N / max_tracked``
-  rows of the true count.
+* Most-reviewed apps: plain counts, which partial aggregation keeps small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_finite
@@ -50,22 +48,25 @@ def approx_rating_quantiles_by_genre(catalog: DataFrame, accuracy: int = 10000)
     )
 
 
-def approx_top_reviewed_apps(reviews: DataFrame, k: int = 20, max_tracked: int = 10000) -> DataFrame:
-    """The ``k`` apps with the most review rows by a one-pass frequent-items sketch."""
-    top = reviews.agg(F.expr(f"approx_top_k(App, {k}, {max_tracked})").alias("_top"))
-    ranked = top.select(F.posexplode("_top").alias("_pos", "_item"))
-    return ranked.select(
-        (F.col("_pos") + 1).cast("int").alias("Rank"),
-        F.col("_item.item").alias("App"),
-        F.col("_item.count").cast("double").alias("Estimated_Rows"),
-    )
+def approx_top_reviewed_apps(reviews: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` apps with the most review rows; of equal ones, the first by name.
+
+    Each task counts its own rows per app before the shuffle, so the counts are
+    exact at the price of one row per app and task, however even they are.
+    """
+    counts = reviews.groupBy("App").agg(F.count(F.lit(1)).cast("double").alias("Estimated_Rows"))
+    top = counts.orderBy(F.desc("Estimated_Rows"), "App").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("Estimated_Rows"), "App"))
+    return top.select(rank.alias("Rank"), "App", "Estimated_Rows")
 
 
 def sample_reviews_by_label(reviews: DataFrame, fraction: float = 0.05, seed: int = 17) -> DataFrame:
     """Each labelled review row drawn independently with the same probability per label.
 
-    Bernoulli sampling inside each task (``sampleBy``): no shuffle, no count
-    first, and the same seed over the same input gives the same sample.
+    A row is drawn by a hash of ``seed`` and its place in the input files, so the
+    same seed gives the same sample however the files are split into tasks.
+    ``reviews`` must come straight from files.
     """
-    labelled = reviews.filter(F.col("Sentiment").isin(*SENTIMENT_LABELS))
-    return labelled.sampleBy("Sentiment", {label: fraction for label in SENTIMENT_LABELS}, seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.pmod(place, F.lit(10**6)) < fraction * 10**6
+    return reviews.filter(F.col("Sentiment").isin(*SENTIMENT_LABELS) & drawn)

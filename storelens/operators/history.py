@@ -6,12 +6,12 @@ split three ways:
 
 1. exact copies of a listing collapse into one row (map-side partial
    aggregation), since a copy changes nothing;
-2. each app's listings are cut into calendar-month buckets and ordered
-   inside each (App, month) window, giving every pair within a month;
+2. each app's listings are cut into calendar-day buckets and ordered
+   inside each (App, day) window, giving every pair within a day;
 3. the pair that crosses from one bucket to the next links the last
-   listing of the previous non-empty month to the first of the month. Those
-   ends come from a per-(App, month) aggregate, so the window that orders
-   months sees one row per app-month, not one per listing.
+   listing of the previous day with listings to the first of the day. Those
+   ends come from a per-(App, day) aggregate, so the window that orders
+   days sees one row per app-day, not one per listing.
 
 Listings are ordered by update date and then by every other column, so the
 order is total and the result deterministic.
@@ -56,20 +56,20 @@ def catalog_change_log(catalog: DataFrame) -> DataFrame:
     dated = clean_apps(catalog).filter(F.col("Last_Updated").isNotNull()).dropDuplicates()
     bucketed = dated.select(
         "App",
-        F.trunc(F.to_date("Last_Updated"), "month").alias("_month"),
+        F.to_date("Last_Updated").alias("_day"),
         _listing().alias("_row"),
         _order_key().alias("_key"),
     )
-    in_month = Window.partitionBy("App", "_month").orderBy("_key")
+    in_day = Window.partitionBy("App", "_day").orderBy("_key")
     within = bucketed.select(
-        "App", F.lag("_row").over(in_month).alias("_from"), F.col("_row").alias("_to")
+        "App", F.lag("_row").over(in_day).alias("_from"), F.col("_row").alias("_to")
     ).filter(F.col("_from").isNotNull())
-    ends = bucketed.groupBy("App", "_month").agg(
+    ends = bucketed.groupBy("App", "_day").agg(
         F.min_by("_row", "_key").alias("_first"), F.max_by("_row", "_key").alias("_last")
     )
-    by_month = Window.partitionBy("App").orderBy("_month")
+    by_day = Window.partitionBy("App").orderBy("_day")
     across = ends.select(
-        "App", F.lag("_last").over(by_month).alias("_from"), F.col("_first").alias("_to")
+        "App", F.lag("_last").over(by_day).alias("_from"), F.col("_first").alias("_to")
     ).filter(F.col("_from").isNotNull())
     pairs = within.unionByName(across)
     return pairs.select(

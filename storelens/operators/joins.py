@@ -25,8 +25,8 @@ DEFAULT_SALTS = 8
 SALT = "_salt"
 HOT = "_hot"
 
-# Hot-key salting: how many heavy keys are tracked, and over how many slots each is spread.
-HOT_KEYS = 64
+# Hot-key salting: a key with more than 1 / HOT_SHARE of the rows is spread over HOT_SALTS slots.
+HOT_SHARE = 256
 HOT_SALTS = 64
 
 
@@ -59,10 +59,11 @@ def lookup_join(
     return joined.drop(SALT)
 
 
-def hot_keys(rows: DataFrame, key: str, k: int = HOT_KEYS, max_tracked: int = 10000) -> DataFrame:
-    """The (at most ``k``) most frequent values of ``key``, found with a one-pass frequent-items sketch."""
-    top = rows.agg(F.expr(f"approx_top_k(`{key}`, {k}, {max_tracked})").alias("_top"))
-    return top.select(F.explode("_top").alias("_item")).select(F.col("_item.item").alias(key))
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that hold more than 1 / ``HOT_SHARE`` of all rows, hence fewer than ``HOT_SHARE``."""
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") * HOT_SHARE > total).select(key)
 
 
 def hot_salted(
@@ -74,10 +75,10 @@ def hot_salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Both join inputs with a ``_salt`` column that spreads only the heaviest keys over ``salts`` slots.
 
-    The heavy keys are found first (:func:`hot_keys`, at most ``HOT_KEYS``
+    The heavy keys are found first (:func:`hot_keys`, fewer than ``HOT_SHARE``
     values, so broadcasting them is bounded). Rows of other keys keep slot 0
     and their lookup row is not copied, so the lookup side grows by at most
-    ``HOT_KEYS * salts`` rows however large it is.
+    ``HOT_SHARE * salts`` rows however large it is.
     """
     hot = F.broadcast(hot_keys(rows, key).withColumn(HOT, F.lit(True)))
     basis = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in rows.columns])

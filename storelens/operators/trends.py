@@ -20,8 +20,7 @@ def genre_monthly_sentiment(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     a hot app is collapsed before the join; each app counts once per genre
     however often it is listed.
     """
-    events = feed.dropDuplicates(["feed_id"])
-    events = events.filter(readable_row(events)).select(
+    events = feed.filter(readable_row(feed)).dropDuplicates(["feed_id"]).select(
         "App",
         F.trunc(F.to_date("posted_at"), "month").alias("Month"),
         parse_number("Sentiment_Polarity").alias("_pol"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.operators import graph, history, metrics, quality, review_stats, trends
 from storelens.plans.core import catalog_table, reviews_table
@@ -105,34 +106,31 @@ def review_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_stats.review_word_frequencies(reviews_table(spark, data_dir))
 
 
+def _write_quarantine(judged: DataFrame, accepted: Column, output: str, replace: bool) -> DataFrame:
+    """Writes ``judged`` in one pass to ``output/rows=accepted`` and ``output/rows=quarantined``; reads both back."""
+    rows = F.when(accepted, "accepted").otherwise("quarantined")
+    judged.withColumn("rows", rows).write.mode(write_mode(replace)).partitionBy("rows").parquet(output)
+    return judged.sparkSession.read.parquet(output).drop("rows")
+
+
 def review_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Write review rows split by Status in one pass and read all of them back.
-
-    ``<output>/Status=valid`` holds the accepted rows; the other ``Status=``
-    folders (``empty``, ``placeholder``, ``bad_number``) are the quarantine.
-    """
-    output = output or new_run_folder(spark, "review_quarantine")
-    quality.review_quarantine(reviews_table(spark, data_dir)).write.mode(write_mode(replace)).partitionBy(
-        "Status"
-    ).parquet(output)
-    return spark.read.parquet(output)
+    """Write valid review rows and all others, with their Status, to two folders; return all of them."""
+    judged = quality.review_quarantine(reviews_table(spark, data_dir))
+    return _write_quarantine(
+        judged, F.col("Status") == "valid", output or new_run_folder(spark, "review_quarantine"), replace
+    )
 
 
 def catalog_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Write catalogue rows split by Reason in one pass and read all of them back.
-
-    ``<output>/Reason=ok`` holds the accepted rows; every other ``Reason=``
-    folder is quarantine, named by the first rule the rows break.
-    """
-    output = output or new_run_folder(spark, "catalog_quarantine")
-    quality.catalog_quarantine(catalog_table(spark, data_dir)).write.mode(write_mode(replace)).partitionBy(
-        "Reason"
-    ).parquet(output)
-    return spark.read.parquet(output)
+    """Write good catalogue rows and all others, with the first rule they break, to two folders; return all of them."""
+    judged = quality.catalog_quarantine(catalog_table(spark, data_dir))
+    return _write_quarantine(
+        judged, F.col("Reason") == "ok", output or new_run_folder(spark, "catalog_quarantine"), replace
+    )
 
 
 def catalog_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ gzip Parquet), plus their intermediate stages as jobs of their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from storelens.operators import catalog as cat
@@ -58,7 +59,7 @@ def best_apps(
     output = output or new_run_folder(spark, "best_apps")
     write_delimited(cat.best_apps(catalog_table(spark, data_dir), min_rating), output,
                     single_file=single_file, replace=replace)
-    return read_delimited(spark, output, BEST_APPS_SCHEMA)
+    return read_delimited(spark, output, BEST_APPS_SCHEMA).orderBy(F.desc("Rating"))
 
 
 def clean_apps(spark: SparkSession, data_dir: str) -> DataFrame:

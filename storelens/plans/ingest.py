@@ -28,9 +28,8 @@ def ingest_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reviews_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review records named by the header line, typed by what every value in a column fits."""
+    """Review records named by their file's header line, typed by what every value in a column fits."""
     lines = lines_table(spark, data_dir)
-    names = csv_lines.header_names(lines, REVIEW_FILES) or list(REVIEW_COLUMNS)
-    records = csv_lines.parse_records(lines, REVIEW_FILES, names)
+    records, names = csv_lines.parse_by_header(lines, REVIEW_FILES, REVIEW_COLUMNS)
     return csv_lines.cast_inferred(records, csv_lines.infer_types(records, names))
 

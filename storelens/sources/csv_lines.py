@@ -53,18 +53,23 @@ def void_unreadable_records(records: DataFrame, value_columns, number_columns) -
     return records.select("file", "line_no", *out)
 
 
-def header_names(lines: DataFrame, prefix: str) -> list[str]:
-    """Column names from the header line of the first file under ``prefix`` (one row read)."""
-    first = (
-        lines.filter(F.col("file").startswith(prefix) & (F.col("line_no") == 1))
-        .orderBy("file")
-        .select("line")
-        .limit(1)
-        .collect()
-    )
-    if not first:
-        return []
-    return next(csv.reader([first[0]["line"]]))
+def parse_by_header(lines: DataFrame, prefix: str, default) -> tuple[DataFrame, list[str]]:
+    """Records of the files under ``prefix``, each bound by its own header line, and all column names.
+
+    Files with equal headers are parsed together; only the distinct header lines
+    reach the driver. Without any header the names are ``default``.
+    """
+    headers = lines.filter(F.col("file").startswith(prefix) & (F.col("line_no") == 1)).select("file", "line")
+    layouts = sorted(r["line"] for r in headers.select("line").distinct().collect())
+    if len(layouts) < 2:
+        names = next(csv.reader(layouts), None) or list(default)
+        return parse_records(lines, prefix, names), names
+    records = None
+    for layout in layouts:
+        files = headers.filter(F.col("line") == layout).select("file")
+        part = parse_records(lines.join(files, "file", "left_semi"), prefix, next(csv.reader([layout])))
+        records = part if records is None else records.unionByName(part, allowMissingColumns=True)
+    return records, [c for c in records.columns if c not in ("file", "line_no")]
 
 
 # Candidate types in the order a value is tried, narrowest first.

@@ -131,3 +131,24 @@ def test_change_log_on_a_long_made_up_history(spark):
     want = sql_rows(con, sql.CATALOG_CHANGE_LOG_SQL)
     assert len(want) > 20
     assert rows_of(got) == want
+
+
+def test_quarantine_is_one_folder_with_reasons(spark, tmp_path):
+    for job, reason, good in (("review_quarantine", "Status", "valid"), ("catalog_quarantine", "Reason", "ok")):
+        out = str(tmp_path / job)
+        for _ in range(2):
+            everything = getattr(jobs, job)(spark, data_dir("odd"), output=out, replace=True).count()
+        accepted = spark.read.parquet(f"{out}/rows=accepted")
+        bad = spark.read.parquet(f"{out}/rows=quarantined")
+        assert {r[0] for r in accepted.select(reason).distinct().collect()} == {good}
+        assert good not in {r[0] for r in bad.select(reason).distinct().collect()}
+        assert accepted.count() + bad.count() == everything
+
+
+def test_best_apps_come_back_in_order(spark, tmp_path):
+    from storelens.plans import core
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ratings = [r.Rating for r in core.best_apps(spark, data_dir("sf0.01"), output=str(tmp_path / "best")).collect()]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(ratings) > 100 and ratings == sorted(ratings, reverse=True)

@@ -83,3 +83,22 @@ def test_stratified_sample(spark):
         assert abs(got[label] - 0.05 * n) <= 4 * math.sqrt(0.05 * 0.95 * n) + 1
     again = estimates.sample_reviews_by_label(spark, d)
     assert sorted(map(tuple, sample.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
+
+
+def test_top_apps_however_even_the_counts(spark):
+    from storelens.operators.approx import approx_top_reviewed_apps
+
+    apps = spark.range(200_000).selectExpr("concat('app', id) AS App")
+    hot = spark.range(50).selectExpr("'hot' AS App")
+    got = approx_top_reviewed_apps(apps.union(hot)).collect()
+    assert len(got) == 20 and [r.Rank for r in got] == list(range(1, 21))
+    assert (got[0].App, got[0].Estimated_Rows) == ("hot", 50.0)
+
+
+def test_sample_does_not_depend_on_the_splits(spark):
+    samples = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(tuple, estimates.sample_reviews_by_label(spark, data_dir("sf0.1")).collect()), key=repr))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1]

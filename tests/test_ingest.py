@@ -117,12 +117,21 @@ def test_inference_picks_the_narrowest_type(spark):
         ("other/b.csv", 2, "zzz,zzz,zzz,zzz,zzz,zzz"),
     ]
     df = spark.createDataFrame(lines, "file string, line_no int, line string")
-    names = csv_lines.header_names(df, "data/")
+    records, names = csv_lines.parse_by_header(df, "data/", [])
     assert names == ["small", "big", "real", "flag", "text", "empty"]
-    records = csv_lines.parse_records(df, "data/", names)
     types = csv_lines.infer_types(records, names)
     assert types == {"small": "int", "big": "bigint", "real": "double", "flag": "boolean",
                      "text": "string", "empty": "string"}
     typed = csv_lines.cast_inferred(records, types)
     row = typed.filter("line_no = 2").first()
     assert (row.small, row.big, row.real, row.flag, row.text, row.empty) == (1, 3000000000, 1.5, True, "x", None)
+
+
+def test_each_file_is_bound_by_its_own_header(spark):
+    from storelens.sources import csv_lines
+
+    # Made-up exports that name the same columns in two orders.
+    lines = [("r/a.csv", 1, "App,Sentiment"), ("r/a.csv", 2, "maps,Positive"), ("r/b.csv", 1, "Sentiment,App"), ("r/b.csv", 2, "Neutral,chess")]
+    records, names = csv_lines.parse_by_header(spark.createDataFrame(lines, "file string, line_no int, line string"), "r/", [])
+    assert names == ["App", "Sentiment"]
+    assert sorted(map(tuple, records.select(*names).collect())) == [("chess", "Neutral"), ("maps", "Positive")]

@@ -66,7 +66,10 @@ def test_topics_assign_every_written_review(spark, folder):
     reviews = spark.read.parquet(f"{folder}/app_reviews.parquet")
     written = reviews.filter(F.col("Translated_Review").isNotNull() & (F.col("Translated_Review") != "nan"))
     assert df.count() == written.count()
-    assert df.filter(F.col("Topic").isNull() | (F.size("Topic_Terms") == 0)).count() == 0
+    known = df.filter("Topic IS NOT NULL")
+    assert known.filter((F.col("Topic_Weight") <= 0) | (F.size("Topic_Terms") == 0)).count() == 0
+    assert df.filter("Topic IS NULL AND (Topic_Weight IS NOT NULL OR Topic_Terms IS NOT NULL)").count() == 0
+    assert known.count() > 0.9 * df.count()
 
 
 def test_clusters_are_a_k_means_fixpoint(spark, folder):
