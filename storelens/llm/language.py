@@ -129,21 +129,21 @@ def train_language_model(
     ``docs_per_language`` documents whose keys have the smallest hashes; from
     each, ``WINDOWS_PER_DOC`` evenly spread windows reach the driver.
     """
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang IS NOT NULL")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
     chosen = (
-        docs.filter(F.col(lang).isNotNull())
-        .select(key, lang, F.row_number().over(order).alias("_row"))
-        .filter(F.col("_row") <= docs_per_language)
-        .select(F.col(key).alias("_key"))
+        rows.select("key", F.row_number().over(order).alias("row"))
+        .filter(F.col("row") <= docs_per_language)
+        .select(F.col("key").alias("chosen"))
         .distinct()
     )
-    body = F.encode(text, "UTF-8")
-    last = F.greatest(F.octet_length(text) - WINDOW, F.lit(0))
+    body = F.encode("text", "UTF-8")
+    last = F.greatest(F.octet_length("text") - WINDOW, F.lit(0))
     cuts = F.array(*[F.substring(body, (last * k / (WINDOWS_PER_DOC - 1)).cast("int") + 1, F.lit(WINDOW)) for k in range(WINDOWS_PER_DOC)])
     sample = (
-        docs.join(F.broadcast(chosen), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-        .filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-        .select(F.col(lang).alias("lang"), F.explode(F.array_distinct(cuts)).alias("window"))
+        rows.join(F.broadcast(chosen), F.col("key").eqNullSafe(F.col("chosen")), "left_semi")
+        .filter(F.col("text").rlike(r"\p{L}"))
+        .select("lang", F.explode(F.array_distinct(cuts)).alias("window"))
         .toArrow()
         .sort_by([("lang", "ascending"), ("window", "ascending")])
     )
