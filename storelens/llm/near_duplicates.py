@@ -113,17 +113,22 @@ def surely_matches(similarity: float, miss: float = MISS) -> int:
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within each bucket, from rows ``(key, set_id, signature)`` in the order of ``key``."""
+    """Links that join each bucket's families, from rows ``(key, set_id, signature)`` in the order of ``key``.
+
+    ``family`` numbers the families of the kept members. A row is linked to one
+    member of each family that it is near to, which makes them one: at most
+    two links a row in all.
+    """
     distance = 1 - percent / 100
     bounds, sure = fewest_matches(max(0.05, 1 - 3 * distance)), surely_matches(1 - 2 * distance)
-    bucket, kept, ids, count = None, np.zeros((16, HASHES), np.uint8), [], 0
+    bucket, kept, ids, family = None, np.zeros((16, HASHES), np.uint8), [], np.zeros(16, np.int64)
     for batch in batches:
         src, dst = [], []
         signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
         for key, own, signature in zip(batch["key"].to_pylist(), batch["set_id"].to_pylist(), signatures):
             if key != bucket:
-                bucket, ids, count = key, [], 0
-                kept = kept[:16]
+                bucket, ids, kept, family = key, [], kept[:16], family[:16]
+            count = len(ids)
             left, matches = np.arange(count), np.zeros(count, np.int64)
             for n, least in enumerate(bounds[1:]):
                 part = slice(n * STEP, (n + 1) * STEP)
@@ -131,14 +136,17 @@ def _bucket_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
                 left, matches = left[matches >= least], matches[matches >= least]
                 if not len(left):
                     break
-            src += [own] * len(left)
-            dst += [ids[k] for k in left.tolist()]
+            joined, members = np.unique(family[left], return_index=True)
+            src += [own] * len(joined)
+            dst += [ids[k] for k in left[members].tolist()]
+            if len(joined) > 1:
+                family[:count][np.isin(family[:count], joined)] = joined[0]
             if not (matches >= sure).any():
                 if count == len(kept):
-                    kept = np.concatenate([kept, np.zeros_like(kept)])
+                    kept, family = np.concatenate([kept, np.zeros_like(kept)]), np.concatenate([family, np.zeros_like(family)])
                 kept[count] = signature
+                family[count] = joined[0] if len(joined) else count
                 ids.append(own)
-                count += 1
         yield pa.RecordBatch.from_arrays([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], ["src", "dst"])
 
 
