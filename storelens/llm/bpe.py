@@ -40,8 +40,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The characters that \s stands for in the split pattern (Unicode White_Space).
 WHITE = " \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-MEMO_WORDS = 200_000
-BATCH_CHARS = 1_000_000  # texts are encoded together up to about so many characters
+MEMO_WORDS = 500_000
+BATCH_CHARS = 2_000_000  # texts are encoded together up to about so many characters
 LONG_PIECE = 254  # bytes from which a piece is merged alone
 ROWS_AT_ONCE = 4096  # trees merged together; their arrays fit the processor's cache
 NEVER = 1 << 30
