@@ -121,7 +121,7 @@ def write_training_order(
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sequences.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     placed = (
-        sequences.join(starts, "part")
+        sequences.join(F.broadcast(starts), "part")  # one small row per task that wrote sequences
         .withColumn("slot", _slot(F.col("start") + F.col("row"), count, order_key))
         .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
     )
