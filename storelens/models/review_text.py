@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_finite, parse_number
-from storelens.models import spread, training_set
+from storelens.models import spread
 from storelens.schemas import SENTIMENT_LABELS
 
 TEXT = "Translated_Review"
@@ -45,6 +46,17 @@ def _text_features(min_doc_share: float = 0.01) -> list:
     return [words, counts, shares]
 
 
+def _fit_on_vectors(rows: DataFrame, stages: list, estimator: Estimator, label: str) -> PipelineModel:
+    """Fits the feature stages, then ``estimator`` on persisted feature vectors; texts are never persisted."""
+    features = Pipeline(stages=stages).fit(rows)
+    vectors = features.transform(rows).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = estimator.fit(vectors)
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=[*features.stages, model])
+
+
 def sentiment_label_model(reviews: DataFrame) -> DataFrame:
     """Fit a multinomial logistic regression on word shares; predict held-out reviews.
 
@@ -57,11 +69,7 @@ def sentiment_label_model(reviews: DataFrame) -> DataFrame:
     train, test = labelled.filter(~test_mask), spread(labelled.filter(test_mask))
     indexer = StringIndexer(inputCol="Sentiment", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0, family="multinomial")
-    train = training_set(train)
-    try:
-        model = Pipeline(stages=[indexer, *_text_features(), lr]).fit(train)
-    finally:
-        train.unpersist()
+    model = _fit_on_vectors(spread(train), [indexer, *_text_features()], lr, "label")
     labels = model.stages[0].labels
     decode = IndexToString(inputCol="prediction", outputCol="Predicted", labels=labels)
     return decode.transform(model.transform(test)).select(TEXT, "Sentiment", "Predicted")
@@ -78,11 +86,7 @@ def polarity_regression_model(reviews: DataFrame) -> DataFrame:
     test_mask = held_out(F.col(TEXT))
     train, test = rows.filter(~test_mask), rows.filter(test_mask)
     lr = LinearRegression(labelCol="Polarity", maxIter=100, regParam=0.001, elasticNetParam=0.0)
-    train = training_set(train)
-    try:
-        model = Pipeline(stages=[*_text_features(), lr]).fit(train)
-    finally:
-        train.unpersist()
+    model = _fit_on_vectors(spread(train), _text_features(), lr, "Polarity")
     predicted = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("prediction")))
     return model.transform(test).select(TEXT, "Polarity", predicted.alias("Predicted"))
 
@@ -104,7 +108,7 @@ def review_topics(
     stop = StopWordsRemover(inputCol="_words", outputCol="_terms")
     counts = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=MOST_WORDS, minDF=min_doc_share)
     featurize = Pipeline(stages=[words, stop, counts]).fit(written)
-    corpus = training_set(featurize.transform(written).select("features"))
+    corpus = featurize.transform(written).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         lda = LDA(k=k, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=11, topicDistributionCol="_mix").fit(corpus)
     finally:

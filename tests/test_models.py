@@ -96,3 +96,30 @@ def test_other_models_report_only_held_out_rows(spark, folder):
     assert polarity.filter(~held_out(F.col("Translated_Review"))).count() == 0
     ratings = learning.rating_prediction_model(spark, folder)
     assert ratings.count() > 0 and ratings.filter(~held_out(F.col("App"))).count() == 0
+
+
+def test_rating_prediction_follows_a_signal(spark):
+    """Made-up listings whose rating grows with their size."""
+    from storelens.models.catalog import rating_prediction_model
+    from storelens.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS
+
+    listing = {c: "x" for c in CATALOG_COLUMNS} | {"Reviews": "10", "Installs": "100+", "Price": "0", "LastUpdated": "January 7, 2018"}
+    rows = [listing | {"App": f"app {i}", "Size": f"{i % 90 + 1}M", "Rating": str(round(1 + 4 * (i % 90) / 90, 2))} for i in range(600)]
+    catalog = spark.createDataFrame([tuple(r[c] for c in CATALOG_COLUMNS) for r in rows], ", ".join(f"`{c}` string" for c in CATALOG_COLUMNS))
+    reviews = spark.createDataFrame([("app 1", "good", "Positive", "0.5", "0.5")], ", ".join(f"`{c}` string" for c in REVIEW_COLUMNS))
+    found = rating_prediction_model(catalog, reviews).collect()
+    rmse = math.sqrt(sum((r.Rating - r.Predicted) ** 2 for r in found) / len(found))
+    assert len(found) > 30 and rmse < 0.3 * statistics.pstdev(r.Rating for r in found)
+
+
+def test_preparing_a_training_set_starts_no_job(spark):
+    from storelens.models import training_set
+
+    context = spark.sparkContext
+    context.setJobGroup("prepare", "training set")
+    try:
+        prepared = training_set(spark.range(100).selectExpr("id % 7 AS k").groupBy("k").count())
+        assert not context.statusTracker().getJobIdsForGroup("prepare")
+        prepared.unpersist()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
