@@ -130,9 +130,15 @@ def train_language_model(
     each, ``WINDOWS_PER_DOC`` evenly spread windows reach the driver.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
+    # Only documents with small hashes are ranked, about four times as many as are chosen.
+    place = F.pmod(F.xxhash64("key"), F.lit(2**32)) / 2**32
+    counts = rows.groupBy("lang").agg(F.greatest(F.approx_count_distinct("key"), F.lit(1)).alias("count"))
+    order = Window.partitionBy("lang").orderBy("place", "key")
     chosen = (
-        rows.select("key", F.row_number().over(order).alias("row"))
+        rows.select("key", "lang", place.alias("place"))
+        .join(F.broadcast(counts), "lang")  # one row a language, as many as the model has outputs
+        .filter(F.col("place") <= 4.0 * docs_per_language / F.col("count"))
+        .select("key", F.row_number().over(order).alias("row"))
         .filter(F.col("row") <= docs_per_language)
         .select(F.col("key").alias("chosen"))
         .distinct()
