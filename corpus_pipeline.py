@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.bpe import decode_ids, encode_texts
-from storelens.llm.language import UNDETERMINED, language_of, train_language_model
+from storelens.llm.language import language_of, train_language_model
 from storelens.llm.mixing import mix_sources
 from storelens.llm.near_duplicates import near_duplicate_components
 from storelens.llm.tables import stored
@@ -19,32 +19,54 @@ from storelens.llm.tables import stored
 LEAST_SCORE = 0.3
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Each document as the struct ``doc``, beside a ``row`` that only rows equal in every column share.
+
+    Ids may be null or repeated, so they can't tell documents apart alone.
+    """
+    return docs.select(F.struct("doc_id", F.xxhash64(*docs.columns).alias("contents")).alias("row"), F.struct("*").alias("doc"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: those with letters and a prediction above ``LEAST_SCORE``."""
-    model = spark.sparkContext.broadcast(train_language_model(docs))
-    judged = docs.withColumn("_language", language_of(model, F.col("text")))
-    told = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= LEAST_SCORE)
-    return judged.filter(told).drop("_language")
+    """Documents whose language can be told: those with a letter and a prediction of ``LEAST_SCORE`` or more.
+
+    Without any labelled document there is nothing to learn from, and all that have a letter stay.
+    """
+    net = train_language_model(docs)
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    model = spark.sparkContext.broadcast(net)
+    return docs.filter(language_of(model, F.col("text"))["score"] >= LEAST_SCORE)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies. Of rows that repeat its id, one stays."""
-    kept = near_duplicate_components(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of equal rows one stays. Texts without words are no copies of each other.
+    """
+    rows = with_row_ids(docs)
+    kept = near_duplicate_components(rows.select("row", "doc.text"), key="row").filter("kept").select("row")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the proportions of the source mix, repeated as often as it takes them."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    """Documents in the proportions of the source mix, repeated as often as it takes them.
+
+    Equal rows are taken as often as the mix takes all of them together.
+    """
+    rows = with_row_ids(docs)
+    taken = mix_sources(rows.select("row", "doc.text", "doc.source"), key="row").filter("copies > 0")
+    copies = taken.groupBy("row").agg(F.sum("copies").cast("int").alias("copies"))
     return (
-        docs.join(copies, "doc_id")
-        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(docs.columns)
+        rows.join(copies, "row")
+        .dropDuplicates(["row"])
+        .select("doc", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc.*")
     )
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with a check that they decode to it."""
+    """Token ids of every text, with a check that they decode to it. A null text has no ids and decodes to an empty one."""
     coded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text")))
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.select("doc_id", "lang", "source", "token_ids", exact.alias("decodes"))
