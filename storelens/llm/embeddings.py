@@ -3,16 +3,20 @@
 1. A rotation is learnt that turns the principal components of unit vectors into
    bits with little loss (iterative quantisation), on a bounded sample.
 2. Every vector gets a code. It is cut into ``TABLES`` pieces, and each table
-   holds the vectors by one piece. Codes that differ in few bits agree, up to one
-   bit, in at least one piece, so a lookup tries a piece and its one-bit
-   neighbours. A pair found by several tables counts in the first.
-3. Candidates are compared by the cosine of their original vectors.
+   holds the vectors by one piece. The bits in which near vectors differ are
+   mostly those whose value lies close to zero, so a lookup tries a piece with its
+   ``WEAK_BITS`` weakest bits set in every way. A pair counts where it is found first.
+3. Lookups are tried on pairs made from the sample, just as far apart as links may
+   be. Further rotations follow until hardly any of these pairs are missed.
+4. Candidates are compared by the cosine of their original vectors.
 
 Equal vectors are one class all the way, however many there are.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,11 +28,19 @@ from storelens.operators.graph import connected_components
 CODE_BITS = 64
 TABLES = 4
 PIECE_BITS = CODE_BITS // TABLES
-MOST_BITS_APART = 16  # vectors with a cosine of 0.95 differ in 6 or 7 of 64 bits, hardly ever in more than 16
+WEAK_BITS = 4
+MOST_MISSED = 0.001  # share of pairs at the least cosine; closer pairs are missed less often
+MOST_ROTATIONS = 12
 SAMPLE_VECTORS = 10_000
 ITERATIONS = 50
 
 
+class Rotation(NamedTuple):
+    mean: np.ndarray
+    projection: np.ndarray
+    most_apart: int  # bits in which codes of linked vectors may differ
+
+
 def learn_rotation(vectors: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """The mean of unit vectors (n, d), and the projection (d, CODE_BITS) whose signs are their codes."""
     mean = vectors.mean(axis=0)
@@ -43,6 +55,53 @@ def learn_rotation(vectors: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.n
     return mean, components @ rotation
 
 
+def _pack(bits: np.ndarray) -> np.ndarray:
+    powers = np.left_shift(np.uint64(1), np.arange(bits.shape[1], dtype=np.uint64))
+    return (bits * powers).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
+def _codes(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of unit vectors, and the places (n, TABLES, WEAK_BITS) of each piece's weakest bits."""
+    values = (vectors - mean) @ projection
+    values = np.pad(values, ((0, 0), (0, CODE_BITS - values.shape[1])), constant_values=np.inf)
+    strength = np.abs(values).reshape(-1, TABLES, PIECE_BITS)
+    return _pack(values >= 0), np.argpartition(strength, WEAK_BITS, axis=2)[:, :, :WEAK_BITS]
+
+
+def _weak_mask(weak: np.ndarray) -> np.ndarray:
+    bits = np.zeros((len(weak), TABLES, PIECE_BITS), bool)
+    np.put_along_axis(bits, weak, True, axis=2)
+    return _pack(bits.reshape(-1, CODE_BITS))
+
+
+def _pieces(codes: np.ndarray) -> np.ndarray:
+    return codes[:, None] >> np.arange(0, CODE_BITS, PIECE_BITS) & (1 << PIECE_BITS) - 1
+
+
+def pairs_at(vectors: np.ndarray, cosine: float, seed: int = 4) -> np.ndarray:
+    """For each unit vector one at this cosine: every other one lies towards another vector, the rest anywhere."""
+    rng = np.random.default_rng(seed)
+    towards = rng.normal(size=vectors.shape)
+    towards[::2] = 1e-6 * towards[::2] + vectors[rng.permutation(len(vectors))[: len(towards[::2])]]
+    towards -= (towards * vectors).sum(axis=1, keepdims=True) * vectors
+    towards /= np.maximum(np.linalg.norm(towards, axis=1, keepdims=True), 1e-300)
+    return cosine * vectors + np.sqrt(max(0.0, 1 - cosine**2)) * towards
+
+
+def learn_rotations(vectors: np.ndarray, cosine: float) -> list[Rotation]:
+    """Rotations whose tables together find nearly all pairs of unit vectors at this cosine."""
+    others = pairs_at(vectors, cosine)
+    missed, rotations = np.ones(len(vectors), bool), []
+    while len(rotations) < MOST_ROTATIONS and missed.mean() > MOST_MISSED:
+        mean, projection = learn_rotation(vectors, seed=3 + len(rotations))
+        (one, one_weak), (other, other_weak) = (_codes(x, mean, projection) for x in (vectors, others))
+        apart = one ^ other
+        found = np.any([(_pieces(apart & ~_weak_mask(weak)) == 0).any(axis=1) for weak in (one_weak, other_weak)], axis=0)
+        missed &= ~found
+        rotations.append(Rotation(mean, projection, int(np.bitwise_count(apart.view(np.uint64))[found].max(initial=0))))
+    return rotations
+
+
 def usable(vector: Column, size: int | None = None) -> Column:
     """Whether a vector has a direction: no null or non-finite component, not all zero, and ``size`` components."""
     finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -57,15 +116,26 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _codes(model, vector: Column) -> Column:
-    @F.arrow_udf("long")
-    def code(vectors: pa.Array) -> pa.Array:
-        mean, projection = model.value
-        bits = (_matrix(vectors) - mean) @ projection >= 0
-        powers = np.left_shift(np.uint64(1), np.arange(bits.shape[1], dtype=np.uint64))
-        return pa.array((bits * powers).sum(axis=1, dtype=np.uint64).view(np.int64))
+def _places(rotations, vector: Column, tried: int) -> Column:
+    """Where tables hold a vector (``tried`` is 0), or where a lookup tries to find its like (``WEAK_BITS``)."""
+    ways = np.arange(1 << tried)[:, None] >> np.arange(tried) & 1
 
-    return code(vector)
+    @F.arrow_udf("array<struct<place: long, code: long, weak: long, most_apart: long>>")
+    def places(vectors: pa.Array) -> pa.Array:
+        unit, found = _matrix(vectors), []
+        for n, (mean, projection, most_apart) in enumerate(rotations.value):
+            codes, weak = _codes(unit, mean, projection)
+            flips = (ways << weak[:, :, None, :tried]).sum(axis=3)
+            table = np.arange(n * TABLES, (n + 1) * TABLES)[:, None] << PIECE_BITS
+            place = (table | _pieces(codes)[:, :, None] ^ flips).reshape(len(unit), -1)
+            same = (np.broadcast_to(x[:, None], place.shape) for x in (codes, _weak_mask(weak), np.full(len(unit), most_apart)))
+            found.append(np.stack([place, *same], axis=2))
+        found = np.concatenate(found, axis=1)
+        fields = [pa.array(np.ascontiguousarray(found[:, :, k]).ravel()) for k in range(4)]
+        offsets = np.arange(len(unit) + 1, dtype=np.int32) * found.shape[1]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["place", "code", "weak", "most_apart"]))
+
+    return places(vector)
 
 
 def _cosine(one: Column, other: Column) -> Column:
@@ -97,32 +167,37 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
     if common is None:
         return _named(nothing, key)
     fits = usable(F.col("_vector"), common["size"])
-    share = min(1.0, SAMPLE_VECTORS / common["count"])
-    sample = rows.filter(fits & (F.pmod(F.xxhash64("_key"), F.lit(10**6)) < share * 10**6)).select("_vector").toArrow()
-    if sample.num_rows < 2:
-        sample = rows.filter(fits).select("_vector").limit(SAMPLE_VECTORS).toArrow()
-    model = spark.sparkContext.broadcast(learn_rotation(_matrix(sample["_vector"].combine_chunks())))
-
     same = rows.filter(fits).groupBy("_vector").agg(F.min("_key").alias("first_key"), F.count(F.lit(1)).alias("members"))
-    classes = stored(same.withColumn("code", _codes(model, F.col("_vector"))), "vector-classes")
-
-    codes = classes.select("first_key", "code")
-    tables = [F.struct(F.lit(t).alias("table"), _piece(F.col("code"), t).alias("piece")) for t in range(TABLES)]
-    held = codes.select(F.col("first_key").alias("b"), F.col("code").alias("b_code"), F.inline(F.array(*tables)))
-    flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << n for n in range(PIECE_BITS)))])
-    asked = codes.select(F.col("first_key").alias("a"), F.col("code").alias("a_code"), F.inline(F.array(*tables))).select(
-        "a", "a_code", "table", F.explode(F.transform(flips, lambda flip: F.col("piece").bitwiseXOR(flip))).alias("piece")
-    )
-    apart = F.col("a_code").bitwiseXOR(F.col("b_code"))
-    first_found = F.lit(TABLES)
+    classes = stored(same, "vector-classes")
+    share = min(1.0, SAMPLE_VECTORS / classes.count())
+    sample = classes.filter(F.pmod(F.xxhash64("_vector"), F.lit(10**6)) < share * 10**6).select("_vector").toArrow()
+    if sample.num_rows < 2:
+        sample = classes.select("_vector").limit(SAMPLE_VECTORS).toArrow()
+    learnt = learn_rotations(_matrix(sample["_vector"].combine_chunks()), cosine)
+    rotations = spark.sparkContext.broadcast(learnt)
+
+    held = classes.select(F.col("first_key").alias("b"), F.inline(_places(rotations, F.col("_vector"), 0)))
+    held = held.select("b", "place", F.col("code").alias("b_code"), F.col("weak").alias("b_weak"))
+    asked = classes.select(F.col("first_key").alias("a"), F.inline(_places(rotations, F.col("_vector"), WEAK_BITS)))
+    apart = F.col("code").bitwiseXOR(F.col("b_code"))
+    a_finds, b_finds = (apart.bitwiseAND(F.bitwise_not(F.col(weak))) for weak in ("weak", "b_weak"))
+    table = F.shiftright("place", PIECE_BITS) % TABLES
+    first_found, b_finds_here = F.lit(TABLES), F.lit(False)
     for t in reversed(range(TABLES)):
-        first_found = F.when(F.bit_count(_piece(apart, t)) <= 1, F.lit(t)).otherwise(first_found)
-    pairs = asked.join(held, ["table", "piece"]).filter(
-        (F.col("a") < F.col("b")) & (F.bit_count(apart) <= MOST_BITS_APART) & (first_found == F.col("table"))
+        first_found = F.when((_piece(a_finds, t) == 0) | (_piece(b_finds, t) == 0), F.lit(t)).otherwise(first_found)
+        b_finds_here = F.when(table == t, _piece(b_finds, t) == 0).otherwise(b_finds_here)
+    pairs = asked.join(held, "place").filter(
+        (F.col("a") != F.col("b"))
+        & (F.bit_count(apart) <= F.col("most_apart"))
+        & (first_found == table)
+        & ((F.col("a") < F.col("b")) | ~b_finds_here)
     )
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    if len(learnt) > 1:
+        pairs = pairs.distinct()
     one = classes.select(F.col("first_key").alias("a"), F.col("_vector").alias("a_vector"), F.col("members").alias("a_members"))
     other = classes.select(F.col("first_key").alias("b"), F.col("_vector").alias("b_vector"), F.col("members").alias("b_members"))
-    links = pairs.select("a", "b").join(one, "a").join(other, "b").filter(_cosine(F.col("a_vector"), F.col("b_vector")) >= cosine)
+    links = pairs.join(one, "a").join(other, "b").filter(_cosine(F.col("a_vector"), F.col("b_vector")) >= cosine)
     links = stored(links.select("a", "b", "a_members", "b_members"), "vector-links")
 
     ends = links.select(F.col("a").alias("first_key"), F.col("b_members").alias("n")).union(links.select("b", "a_members"))

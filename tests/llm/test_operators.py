@@ -217,6 +217,23 @@ def test_vector_links_equal_brute_force(spark):
     assert near_vector_components(spark.createDataFrame(bad, "vec_id long, embedding array<float>").limit(2)).count() == 2
 
 
+@pytest.mark.parametrize("common", [0.0, 0.7])
+def test_hardly_any_vector_link_is_missed(spark, common):
+    """Pairs barely close enough, of vectors around the origin or around a common mean."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 64)) / 8 * np.sqrt(1 - common**2) + common * np.eye(64)[0]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away = rng.normal(size=x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9501, 0.97, size=(len(x), 1))
+    x = np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * away])
+    links = (x @ x.T >= 0.95).sum(axis=1) - 1
+    rows = near_vector_components(spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")).collect()
+    found = np.array([r.n_links for r in sorted(rows)])
+    assert (found <= links).all() and found.sum() >= 0.995 * links.sum(), found.sum() / links.sum()
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 100, 4097])
 def test_slots_are_a_permutation(count):
     slots = [training_order.permuted(np.arange(count), count, key).tolist() for key in (1, 2)]
