@@ -150,6 +150,56 @@ def test_contained_detections_are_suppressed(odd, empty):
     assert licenses.find_licenses(odd).count() == odd.count() and licenses.find_licenses(empty).count() == 0
 
 
+COMMON_NOTICES = """
+apache-2.0 | Apache-2.0
+apache-2.0 | Released under the Apache 2.0 license.
+apache-2.0 | Licensed under the Apache License, Version 2.0 (the "License")
+bsd-2-clause | BSD-2-Clause
+bsd-3-clause | license: BSD-3-Clause
+bsd-4-clause | All advertising materials mentioning features or use of this software must display the following
+mpl-1.1 | MPL 1.1
+mpl-2.0 | MPL 2.0
+mpl-2.0 | This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+epl-1.0 | EPL-1.0
+epl-2.0 | EPL-2.0
+gpl-2.0 | GPL v2
+gpl-2.0-or-later | GPL-2.0-or-later
+gpl-3.0 | GPL-3.0
+lgpl-2.1 | LGPL-2.1
+lgpl-3.0 | LGPL v3
+agpl-3.0 | AGPL-3.0-only
+lgpl-2.1-or-later | under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1
+gfdl-1.3 | GFDL 1.3
+cddl-1.0 | CDDL-1.0
+eupl-1.2 | EUPL-1.2
+artistic-2.0 | Artistic-2.0
+bsl-1.0 | BSL-1.0
+busl-1.1 | BUSL-1.1
+sspl-1.0 | SSPL v1
+elastic-2.0 | Elastic-2.0
+osl-3.0 | OSL-3.0
+afl-3.0 | AFL-3.0
+ofl-1.1 | SIL OFL 1.1
+odbl-1.0 | ODbL-1.0
+zpl-2.1 | ZPL 2.1
+ms-pl | MS-PL
+cc-by-sa-2.5 | CC BY-SA 2.5
+cc-by-nc-sa-4.0 | https://creativecommons.org/licenses/by-nc-sa/4.0/
+mit | License: MIT
+isc | Permission to use, copy, modify, and distribute this software for any purpose with or without fee
+zlib | Altered source versions must be plainly marked as such
+json | The Software shall be used for Good, not Evil.
+cc0-1.0 | has waived all copyright and related or neighboring rights
+"""
+
+
+@pytest.mark.parametrize("line", COMMON_NOTICES.strip().splitlines())
+def test_common_notices_name_their_license(line):
+    label, notice = line.split(" | ")
+    found = licenses.LicenseScanner().scan(f"See below. {notice} Thanks")["detections"]
+    assert label in [d["label"] for d in found]
+
+
 def test_fingerprints_follow_edits(spark, odd, empty):
     rng = random.Random(5)
     words = [f"w{rng.randint(0, 999)}" for _ in range(400)]
