@@ -42,17 +42,20 @@ class Rotation(NamedTuple):
 
 
 def learn_rotation(vectors: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of unit vectors (n, d), and the projection (d, CODE_BITS) whose signs are their codes."""
+    """The mean of unit vectors (n, d), and the projection (d, CODE_BITS) whose signs are their codes.
+
+    Vectors of fewer dimensions than ``CODE_BITS`` get their other bits by random rotations.
+    """
     mean = vectors.mean(axis=0)
     centred = vectors - mean
     components = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :CODE_BITS]
     bits = components.shape[1]
-    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, bits)))[0]
+    rotation, *further = np.linalg.qr(np.random.default_rng(seed).normal(size=(-(-CODE_BITS // bits), bits, bits)))[0]
     reduced = centred @ components
     for _ in range(ITERATIONS):
         left, _, right = np.linalg.svd(np.where(reduced @ rotation >= 0, 1.0, -1.0).T @ reduced)
         rotation = (left @ right).T
-    return mean, components @ rotation
+    return mean, components @ np.hstack([rotation, *further])[:, :CODE_BITS]
 
 
 def _pack(bits: np.ndarray) -> np.ndarray:
@@ -63,7 +66,6 @@ def _pack(bits: np.ndarray) -> np.ndarray:
 def _codes(vectors: np.ndarray, mean: np.ndarray, projection: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of unit vectors, and the places (n, TABLES, WEAK_BITS) of each piece's weakest bits."""
     values = (vectors - mean) @ projection
-    values = np.pad(values, ((0, 0), (0, CODE_BITS - values.shape[1])), constant_values=np.inf)
     strength = np.abs(values).reshape(-1, TABLES, PIECE_BITS)
     return _pack(values >= 0), np.argpartition(strength, WEAK_BITS, axis=2)[:, :, :WEAK_BITS]
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storelens.llm import bpe, chat, licenses, training_order
+from storelens.llm import bpe, chat, embeddings, licenses, training_order
 from storelens.llm.embeddings import near_vector_components
 from storelens.llm.fingerprints import add_fingerprint, likeness
 from storelens.llm.language import identify_language, train_language_model
@@ -284,6 +284,16 @@ def test_hardly_any_vector_link_is_missed(spark, common):
     assert (found <= links).all() and found.sum() >= 0.995 * links.sum(), found.sum() / links.sum()
 
 
+@pytest.mark.parametrize("size", [3, 16, 48])
+def test_short_vectors_spread_over_every_table(size):
+    x = np.random.default_rng(9).normal(size=(2000, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for rotation in embeddings.learn_rotations(x, 0.95):
+        bits = (x - rotation.mean) @ rotation.projection >= 0
+        for piece in np.split(bits, range(16, 64, 16), axis=1):
+            assert np.unique(piece, axis=0, return_counts=True)[1].max() < len(x) / 10
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 100, 4097])
 def test_slots_are_a_permutation(count):
     slots = [training_order.permuted(np.arange(count), count, key).tolist() for key in (1, 2)]
