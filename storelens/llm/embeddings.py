@@ -15,6 +15,7 @@ Equal vectors are one class all the way, however many there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -104,11 +105,10 @@ def learn_rotations(vectors: np.ndarray, cosine: float) -> list[Rotation]:
     return rotations
 
 
-def usable(vector: Column, size: int | None = None) -> Column:
-    """Whether a vector has a direction: no null or non-finite component, not all zero, and ``size`` components."""
+def usable(vector: Column) -> Column:
+    """Whether a vector has a direction: no null or non-finite component, and not all zero."""
     finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    found = vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    return F.coalesce(found if size is None else found & (F.size(vector) == size), F.lit(False))
+    return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -118,18 +118,24 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _by_length(lists: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length among the lists, with the places of its lists."""
+    lengths = np.asarray(lists.value_lengths())
+    for size in np.unique(lengths).tolist():
+        yield size, np.flatnonzero(lengths == size)
+
+
 def _places(rotations, vector: Column, tried: int) -> Column:
     """Where tables hold a vector (``tried`` is 0), or where a lookup tries to find its like (``WEAK_BITS``)."""
     ways = np.arange(1 << tried)[:, None] >> np.arange(tried) & 1
 
-    @F.arrow_udf("array<struct<place: long, code: long, weak: long, most_apart: long>>")
-    def places(vectors: pa.Array) -> pa.Array:
-        unit, found = _matrix(vectors), []
-        for n, (mean, projection, most_apart) in enumerate(rotations.value):
+    def of_one_length(size: int, unit: np.ndarray) -> pa.Array:
+        found = [np.zeros((len(unit), 0, 4), np.int64)]
+        for n, (mean, projection, most_apart) in enumerate(rotations.value.get(size, ())):
             codes, weak = _codes(unit, mean, projection)
             flips = (ways << weak[:, :, None, :tried]).sum(axis=3)
-            table = np.arange(n * TABLES, (n + 1) * TABLES)[:, None] << PIECE_BITS
-            place = (table | _pieces(codes)[:, :, None] ^ flips).reshape(len(unit), -1)
+            table = (size * MOST_ROTATIONS + n) * TABLES + np.arange(TABLES)[:, None] << PIECE_BITS
+            place = (table | _pieces(codes)[:, :, None] ^ flips).reshape(len(unit), TABLES << tried)
             same = (np.broadcast_to(x[:, None], place.shape) for x in (codes, _weak_mask(weak), np.full(len(unit), most_apart)))
             found.append(np.stack([place, *same], axis=2))
         found = np.concatenate(found, axis=1)
@@ -137,13 +143,24 @@ def _places(rotations, vector: Column, tried: int) -> Column:
         offsets = np.arange(len(unit) + 1, dtype=np.int32) * found.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["place", "code", "weak", "most_apart"]))
 
+    @F.arrow_udf("array<struct<place: long, code: long, weak: long, most_apart: long>>")
+    def places(vectors: pa.Array) -> pa.Array:
+        groups = list(_by_length(vectors))
+        if len(groups) < 2:
+            return of_one_length(groups[0][0] if groups else 0, _matrix(vectors))
+        found = pa.concat_arrays([of_one_length(size, _matrix(vectors.take(pa.array(rows)))) for size, rows in groups])
+        return found.take(pa.array(np.argsort(np.concatenate([rows for _, rows in groups]))))
+
     return places(vector)
 
 
 def _cosine(one: Column, other: Column) -> Column:
     @F.arrow_udf("double")
     def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", _matrix(ones), _matrix(others)))
+        found = np.zeros(len(ones))
+        for _, rows in _by_length(ones):
+            found[rows] = np.einsum("ij,ij->i", *(_matrix(x.take(pa.array(rows))) for x in (ones, others)))
+        return pa.array(found)
 
     return cosine(one, other)
 
@@ -157,25 +174,23 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
 
     Returns per row of ``vectors``: ``key``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest key reachable by links, itself included) and
-    ``kept`` (true for that smallest one). Vectors that are null, zero, of another
-    length than most, or with null or non-finite components link with nothing.
+    ``kept`` (true for that smallest one). Vectors link with others of their length.
+    Those that are null, zero, or with null or non-finite components link with nothing.
     Other columns are not read.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).alias("_key"), F.col(vector).alias("_vector"))
-    sizes = rows.filter(usable(F.col("_vector"))).groupBy(F.size("_vector").alias("size")).count()
-    common = sizes.orderBy(F.desc("count"), "size").first()
     nothing = rows.select("_key", F.lit(0).cast("long").alias("n_links"), F.col("_key").alias("component_id"))
-    if common is None:
-        return _named(nothing, key)
-    fits = usable(F.col("_vector"), common["size"])
+    fits = usable(F.col("_vector"))
+
     same = rows.filter(fits).groupBy("_vector").agg(F.min("_key").alias("first_key"), F.count(F.lit(1)).alias("members"))
     classes = stored(same, "vector-classes")
-    share = min(1.0, SAMPLE_VECTORS / classes.count())
-    sample = classes.filter(F.pmod(F.xxhash64("_vector"), F.lit(10**6)) < share * 10**6).select("_vector").toArrow()
-    if sample.num_rows < 2:
-        sample = classes.select("_vector").limit(SAMPLE_VECTORS).toArrow()
-    learnt = learn_rotations(_matrix(sample["_vector"].combine_chunks()), cosine)
+    learnt = {}
+    for size, count in classes.groupBy(F.size("_vector")).count().filter("count > 1").collect():
+        sized = classes.filter(F.size("_vector") == size).select("_vector")
+        share = min(1.0, SAMPLE_VECTORS / count)
+        sample = sized.filter(F.pmod(F.xxhash64("_vector"), F.lit(10**6)) < share * 10**6).toArrow()
+        learnt[size] = learn_rotations(_matrix(sample["_vector"].combine_chunks()), cosine)
     rotations = spark.sparkContext.broadcast(learnt)
 
     held = classes.select(F.col("first_key").alias("b"), F.inline(_places(rotations, F.col("_vector"), 0)))
@@ -195,7 +210,7 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
         & ((F.col("a") < F.col("b")) | ~b_finds_here)
     )
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    if len(learnt) > 1:
+    if any(len(found) > 1 for found in learnt.values()):
         pairs = pairs.distinct()
     one = classes.select(F.col("first_key").alias("a"), F.col("_vector").alias("a_vector"), F.col("members").alias("a_members"))
     other = classes.select(F.col("first_key").alias("b"), F.col("_vector").alias("b_vector"), F.col("members").alias("b_members"))

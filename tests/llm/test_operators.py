@@ -294,6 +294,15 @@ def test_short_vectors_spread_over_every_table(size):
             assert np.unique(piece, axis=0, return_counts=True)[1].max() < len(x) / 10
 
 
+def test_vectors_link_within_each_length(spark):
+    x = np.random.default_rng(10).normal(size=(40, 24))
+    rows = [(i, v[:size].tolist()) for i, (v, size) in enumerate((v, size) for size in (24, 24, 24, 16, 16) for v in x)]
+    rows = [(i, [c * (1 + i % 3) for c in v]) for i, v in rows] + [(900, [1.0] * 5)]
+    found = near_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = {i: (2, i % 40) if i < 120 else (1, 120 + i % 40) for i in range(200)} | {900: (0, 900)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 100, 4097])
 def test_slots_are_a_permutation(count):
     slots = [training_order.permuted(np.arange(count), count, key).tolist() for key in (1, 2)]
