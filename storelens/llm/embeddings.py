@@ -176,15 +176,17 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
     ``component_id`` (the smallest key reachable by links, itself included) and
     ``kept`` (true for that smallest one). Vectors link with others of their length.
     Those that are null, zero, or with null or non-finite components link with nothing.
-    Other columns are not read.
+    Rows with null or repeated keys count one by one; null is no component's smallest
+    key unless all its keys are null. Other columns are not read.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).alias("_key"), F.col(vector).alias("_vector"))
-    nothing = rows.select("_key", F.lit(0).cast("long").alias("n_links"), F.col("_key").alias("component_id"))
     fits = usable(F.col("_vector"))
+    nothing = rows.filter(~fits).select("_key", F.lit(0).cast("long").alias("n_links"), F.col("_key").alias("component_id"))
 
-    same = rows.filter(fits).groupBy("_vector").agg(F.min("_key").alias("first_key"), F.count(F.lit(1)).alias("members"))
-    classes = stored(same, "vector-classes")
+    same = rows.filter(fits).groupBy("_vector").agg(F.min("_key").alias("key"), F.count(F.lit(1)).alias("members"))
+    node = F.struct(F.col("key").isNull().alias("none"), "key", F.monotonically_increasing_id().alias("number"))
+    classes = stored(same.select("_vector", "members", node.alias("node")), "vector-classes")  # fixes the numbers
     learnt = {}
     for size, count in classes.groupBy(F.size("_vector")).count().filter("count > 1").collect():
         sized = classes.filter(F.size("_vector") == size).select("_vector")
@@ -193,9 +195,9 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
         learnt[size] = learn_rotations(_matrix(sample["_vector"].combine_chunks()), cosine)
     rotations = spark.sparkContext.broadcast(learnt)
 
-    held = classes.select(F.col("first_key").alias("b"), F.inline(_places(rotations, F.col("_vector"), 0)))
+    held = classes.select(F.col("node.number").alias("b"), F.inline(_places(rotations, F.col("_vector"), 0)))
     held = held.select("b", "place", F.col("code").alias("b_code"), F.col("weak").alias("b_weak"))
-    asked = classes.select(F.col("first_key").alias("a"), F.inline(_places(rotations, F.col("_vector"), WEAK_BITS)))
+    asked = classes.select(F.col("node.number").alias("a"), F.inline(_places(rotations, F.col("_vector"), WEAK_BITS)))
     apart = F.col("code").bitwiseXOR(F.col("b_code"))
     a_finds, b_finds = (apart.bitwiseAND(F.bitwise_not(F.col(weak))) for weak in ("weak", "b_weak"))
     table = F.shiftright("place", PIECE_BITS) % TABLES
@@ -212,26 +214,28 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     if any(len(found) > 1 for found in learnt.values()):
         pairs = pairs.distinct()
-    one = classes.select(F.col("first_key").alias("a"), F.col("_vector").alias("a_vector"), F.col("members").alias("a_members"))
-    other = classes.select(F.col("first_key").alias("b"), F.col("_vector").alias("b_vector"), F.col("members").alias("b_members"))
+    one, other = (
+        classes.select(F.col("node.number").alias(x), *(F.col(c).alias(f"{x}_{c.strip('_')}") for c in ("_vector", "members", "node")))
+        for x in "ab"
+    )
     links = pairs.join(one, "a").join(other, "b").filter(_cosine(F.col("a_vector"), F.col("b_vector")) >= cosine)
-    links = stored(links.select("a", "b", "a_members", "b_members"), "vector-links")
+    links = stored(links.select("a_node", "b_node", "a_members", "b_members"), "vector-links")
 
-    ends = links.select(F.col("a").alias("first_key"), F.col("b_members").alias("n")).union(links.select("b", "a_members"))
-    counts = ends.groupBy("first_key").agg(F.sum("n").alias("others"))
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    components = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    ends = links.select(F.col("a_node").alias("node"), F.col("b_members").alias("n")).union(links.select("b_node", "a_members"))
+    counts = ends.groupBy("node").agg(F.sum("n").alias("others"))
+    nodes = links.select(F.explode(F.array("a_node", "b_node")).alias("node")).distinct()
+    components = connected_components(nodes, links.select(F.col("a_node").alias("src"), F.col("b_node").alias("dst")))
     found = (
-        classes.join(counts, "first_key", "left")
-        .join(components.withColumnRenamed("node", "first_key"), "first_key", "left")
+        classes.join(counts, "node", "left")
+        .join(components, "node", "left")
         .select(
             "_vector",
             (F.col("members") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "first_key").alias("component_id"),
+            F.coalesce("component", "node")["key"].alias("component_id"),
         )
     )
     linked = rows.filter(fits).join(found, "_vector").select("_key", "n_links", "component_id")
-    return _named(linked.union(nothing.join(rows.filter(~fits).select("_key"), "_key", "left_semi")), key)
+    return _named(linked.union(nothing), key)
 
 
 def _named(found: DataFrame, key: str) -> DataFrame:

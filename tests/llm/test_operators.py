@@ -303,6 +303,15 @@ def test_vectors_link_within_each_length(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
 
 
+def test_vectors_with_null_or_repeated_keys_stay_apart(spark):
+    x, y, z = np.eye(8)[:3].tolist()
+    near = [1.0, 0.1, *[0.0] * 6]
+    rows = [(None, None), (None, x), (7, near), (7, y), (7, [0.0] * 8), (3, y), (None, z), (None, z)]
+    found = near_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = [(None, 0, None), (None, 1, 7), (7, 1, 7), (7, 1, 3), (7, 0, 7), (3, 1, 3), (None, 1, None), (None, 1, None)]
+    assert sorted(map(str, want)) == sorted(str((r.vec_id, r.n_links, r.component_id)) for r in found)
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 100, 4097])
 def test_slots_are_a_permutation(count):
     slots = [training_order.permuted(np.arange(count), count, key).tolist() for key in (1, 2)]
