@@ -16,8 +16,6 @@ from storelens.llm.mixing import mix_sources
 from storelens.llm.near_duplicates import near_duplicate_components
 from storelens.llm.tables import stored
 
-LEAST_SCORE = 0.3
-
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """Each document as the struct ``doc``, beside a ``row`` that only rows equal in every column share.
@@ -28,15 +26,17 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: those with a letter and a prediction of ``LEAST_SCORE`` or more.
+    """Documents that get a language, which are those with a letter.
 
-    Without any labelled document there is nothing to learn from, and all that have a letter stay.
+    However unsure a prediction is, its document stays: the score depends on how many
+    languages were learned, and texts in several languages score low. Without any
+    labelled document there is nothing to learn from, and all that have a letter stay.
     """
     net = train_language_model(docs)
     if net is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     model = spark.sparkContext.broadcast(net)
-    return docs.filter(language_of(model, F.col("text"))["score"] >= LEAST_SCORE)
+    return docs.filter(language_of(model, F.col("text"))["score"] > 0)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,6 +36,20 @@ def test_only_texts_without_a_language_go(spark, docs):
     assert found(pipeline.keep_known_languages(spark, unlabelled, "")) == found(docs.filter("text RLIKE '[a-z]'"))
 
 
+def test_texts_in_many_languages_stay(spark):
+    """Eight invented languages with letters of their own, and a text that changes between all of them."""
+    rng = random.Random(6)
+    letters = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+
+    def text(lang, words):
+        return " ".join("".join(rng.choices(lang, k=5)) for _ in range(words))
+
+    rows = [(n, text(lang, 60), lang) for n, lang in enumerate(letters * 20)]
+    rows.append((900, " ".join(text(lang, 300) for lang in letters), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+
+
 def test_one_of_each_group_of_copies_stays(spark, docs):
     left = pipeline.keep_one_of_near_copies(spark, docs, "")
     assert left.columns == docs.columns
