@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.bpe import decode_ids, encode_texts
 from storelens.llm.embeddings import near_vector_components
+from storelens.llm.host_quality import COUNTS, judge_hosts
 from storelens.llm.language import identify_language, train_language_model
 from storelens.llm.licenses import find_licenses
 from storelens.llm.mixing import mix_sources
@@ -82,3 +83,9 @@ def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as shards in training order; per sequence, its place and its documents."""
     return write_training_order(load_table(spark, data_dir, "documents")).withColumnRenamed("keys", "doc_ids")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts behind its quality rules, and whether it and its source pass them."""
+    judged = judge_hosts(load_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "host_rate")

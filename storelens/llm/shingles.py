@@ -23,7 +23,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and its 64-bit hash."""
     inside = codes != 0
     first = inside.copy()
@@ -57,7 +57,7 @@ def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray
 
 def _sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
     codes = _CODES[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
-    starts, hashes = _word_hashes(codes)
+    starts, hashes = word_hashes(codes)
     ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
     hashes = np.append(hashes, np.zeros(words, np.uint64))
     whole = mix(sum(hashes[k : len(hashes) - words + k] * _PLACES[k] for k in range(words)))
