@@ -20,10 +20,10 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from storelens.plans import catalog_reports, core, estimates, ingest, learning, streams
+from storelens.plans import catalog_reports, core, estimates, ingest, insights, learning, streams
 from storelens.sources.files import write_mode
 
-_MODULES = (core, catalog_reports, ingest, streams, estimates, learning)
+_MODULES = (core, catalog_reports, insights, ingest, streams, estimates, learning)
 
 
 def jobs() -> dict[str, Callable]:

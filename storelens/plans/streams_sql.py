@@ -35,3 +35,11 @@ STREAM_GENRE_METRICS_SQL = f"""SELECT Genre, count(App) AS Count, avg(Rating) AS
 FROM (SELECT unnest(c.Genres) AS Genre, c.App, c.Rating, r.Average_Sentiment_Polarity
       FROM ({CLEAN}) c JOIN ({_SURVIVING}) r ON c.App = r.App)
 GROUP BY Genre"""
+
+STREAM_NEGATIVE_REVIEW_WAVES_SQL = f"""SELECT App, min(posted_at) AS Wave_Start, max(posted_at) AS Wave_End, count(*) AS Events
+FROM (SELECT App, posted_at, sum(starts) OVER (PARTITION BY App ORDER BY posted_at, feed_id) AS wave
+      FROM (SELECT App, posted_at, feed_id,
+              coalesce(epoch_us(posted_at) - epoch_us(lag(posted_at) OVER (PARTITION BY App ORDER BY posted_at, feed_id))
+                       > 6 * 3600000000, true)::INT AS starts
+            FROM ({UNIQUE}) WHERE Sentiment = 'Negative'))
+GROUP BY App, wave"""

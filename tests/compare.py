@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("app_catalog", "app_reviews", "review_feed", "raw_csv_lines")
+TABLES = ("app_catalog", "app_reviews", "review_feed", "raw_csv_lines", "review_archive", "app_releases", "star_ratings")
 
 
 def duck(data_dir: str):
