@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.catalog import clean_apps
-from storelens.operators.review_stats import NON_LETTERS
+from storelens.operators.joins import lookup_join
+from storelens.operators.review_stats import NON_LETTERS, PLACEHOLDER
 from storelens.schemas import SENTIMENT_LABELS
+from storelens.session import new_run_folder
 
 
 def distinct_words(text: Column | str) -> Column:
@@ -39,3 +41,41 @@ def genre_complaint_words(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
         F.col("_all").alias("Reviews"),
         (F.col("_negative") / F.col("_all") / F.col("_share")).alias("Lift"),
     )
+
+
+def typical_reviews(reviews: DataFrame) -> DataFrame:
+    """Per App and label, the praise or complaint whose words are most common among all of its kind.
+
+    A word's count is the number of the group's reviews with it. ``Typicality`` is the cosine between a
+    review's words and these counts. Of equally typical texts the first in code-point order is taken. Equal texts
+    are counted, then handled once. A word that most reviews of an app share is looked up
+    by several tasks.
+    """
+    group = ["App", "Sentiment"]
+    texts = (
+        reviews.filter(F.col("Translated_Review").isNotNull() & (F.col("Translated_Review") != PLACEHOLDER))
+        .filter(F.col("Sentiment").isin("Positive", "Negative"))
+        .groupBy(*group, "Translated_Review")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    folder = new_run_folder(reviews.sparkSession, "review-words")
+    texts.withColumn("_words", distinct_words("Translated_Review")).write.parquet(folder)
+    texts = reviews.sparkSession.read.parquet(folder).withColumn("_text", F.struct(*group, F.xxhash64("Translated_Review").alias("a"), F.hash("Translated_Review").alias("b")))
+    words = texts.select("_text", "_copies", F.size("_words").alias("_size"), F.explode("_words").alias("_w")).withColumn(
+        "_word", F.struct("_text.App", "_text.Sentiment", "_w")
+    )
+    counts = words.groupBy("_word").agg(F.sum("_copies").alias("_count"))
+    lengths = counts.groupBy("_word.App", "_word.Sentiment").agg(F.sqrt(F.sum(F.col("_count") * F.col("_count"))).alias("_length"))
+    scores = lookup_join(words.select("_text", "_size", "_word"), counts, "_word").groupBy("_text").agg(
+        (F.sum("_count") / F.sqrt(F.first("_size"))).alias("_score")
+    )
+    sizes = texts.groupBy(*group).agg(F.sum("_copies").alias("Reviews"))
+    best = (
+        texts.select("_text", "Translated_Review")
+        .join(scores, "_text")
+        .groupBy("_text.App", "_text.Sentiment")
+        .agg(F.min(F.struct((-F.col("_score")).alias("less"), "Translated_Review")).alias("_best"))
+    )
+    return best.join(lengths, group).join(sizes, group).select(
+        *group, "_best.Translated_Review", (-F.col("_best.less") / F.col("_length")).alias("Typicality"), "Reviews"
+    )

@@ -69,24 +69,32 @@ def similar_apps(reviews: DataFrame, k: int = 5) -> DataFrame:
     """For every app the ``k`` apps whose reviews are worded most alike, with the cosine of their word weights.
 
     Apps that share no word with a weight have no row; neither do pairs of similarity 0.
-    The weights are written below the cluster's shared folder, as several steps read them.
+    Apps and words take part as numbers. An app's words are held in one row, at 16 bytes each; these
+    rows are written below the cluster's shared folder, as several steps read them.
     """
-    folder = new_run_folder(reviews.sparkSession, "word-weights")
-    word_weights(app_words(reviews)).write.parquet(folder)
-    weights = reviews.sparkSession.read.parquet(folder)
-    heavy = top_k_per_group(weights, ["App"], [F.desc("w"), F.asc("Word")], HEAVY_WORDS)
-    index = top_k_per_group(weights, ["Word"], [F.desc("w"), F.asc("App")], LISTED)
-    listed = index.select(F.col("App").alias("Similar_App"), "Word", F.col("w").alias("_w"))
-    met = heavy.join(listed, "Word").filter("App <> Similar_App")
-    scores = met.groupBy("App", "Similar_App").agg(F.sum(F.col("w") * F.col("_w")).alias("_score"))
-    best = top_k_per_group(scores, ["App"], [F.desc("_score"), F.asc("Similar_App")], CANDIDATES, "_place")
-
-    entry = F.sort_array(F.collect_list(F.struct(F.xxhash64("Word").alias("word"), "w")))
-    vectors = weights.groupBy("App").agg(entry.alias("_v")).select("App", F.col("_v.word").alias("words"), F.col("_v.w").alias("weights"))
-    others = vectors.toDF("Similar_App", "other_words", "other_weights")
-    compared = best.select("App", "Similar_App").join(vectors, "App").join(others, "Similar_App").select(
-        "App", "Similar_App", dot_product(*map(F.col, ("words", "weights", "other_words", "other_weights"))).alias("Similarity")
+    spark = reviews.sparkSession
+    entry = F.sort_array(F.collect_list(F.struct(F.xxhash64("Word").alias("word"), "w"))).alias("entries")
+    folder = new_run_folder(spark, "app-vectors")
+    word_weights(app_words(reviews)).groupBy("App").agg(entry).select(
+        F.monotonically_increasing_id().alias("app"), F.col("App").alias("name"), "entries"
+    ).write.parquet(folder)
+    vectors = spark.read.parquet(folder)
+
+    by_weight = F.sort_array(F.transform("entries", lambda e: F.struct(e["w"].alias("w"), e["word"].alias("word"))), asc=False)
+    heavy = vectors.select("app", F.inline(F.slice(by_weight, 1, HEAVY_WORDS)))
+    index = top_k_per_group(vectors.select("app", F.inline("entries")), ["word"], [F.desc("w"), F.asc("app")], LISTED)
+    met = heavy.join(index.toDF("other", "word", "other_w", "_rank"), "word").filter("app <> other")
+    scores = met.groupBy("app", "other").agg(F.sum(F.col("w") * F.col("other_w")).alias("_score"))
+    best = top_k_per_group(scores, ["app"], [F.desc("_score"), F.asc("other")], CANDIDATES).select("app", "other")
+
+    own = vectors.select("app", F.col("entries.word").alias("a"), F.col("entries.w").alias("x"))
+    compared = (
+        best.join(own, "app")
+        .join(own.toDF("other", "b", "y"), "other")
+        .select("app", "other", dot_product(*map(F.col, "axby")).alias("Similarity"))
     )
-    return top_k_per_group(compared, ["App"], [F.desc("Similarity"), F.asc("Similar_App")], k).select(
-        "App", "Rank", "Similar_App", "Similarity"
+    apps = vectors.select("app", "name")
+    nearest = top_k_per_group(compared, ["app"], [F.desc("Similarity"), F.asc("other")], k)
+    return nearest.join(apps.toDF("other", "Similar_App"), "other").join(apps, "app").select(
+        F.col("name").alias("App"), "Rank", "Similar_App", "Similarity"
     )

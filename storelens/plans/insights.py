@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import feed_reports, names, review_words, similarity
+from storelens.operators import feed_reports, names, reconciliation, releases, review_words, similarity, turning_points
 from storelens.plans.core import catalog_table, reviews_table
 from storelens.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS
 from storelens.session import new_run_folder
@@ -67,3 +67,33 @@ def update_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, the words that go with negative reviews."""
     return review_words.genre_complaint_words(catalog_table(spark, data_dir), reviews_table(spark, data_dir))
+
+
+def typical_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, the one praise and the one complaint that best stand for all the others."""
+    return review_words.typical_reviews(reviews_table(spark, data_dir))
+
+
+def release_reception(spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False) -> DataFrame:
+    """Write every feed event with the release it belongs to; return how each release was received."""
+    output = output or new_run_folder(spark, "release_reception")
+    log = load_table(spark, data_dir, "app_releases")
+    releases.events_with_release(log, feed_table(spark, data_dir)).write.mode(write_mode(replace)).parquet(output)
+    return releases.release_reception(log, spark.read.parquet(output))
+
+
+def feed_archive_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None, replace: bool = False) -> DataFrame:
+    """Write what the archive needs to agree with the feed to ``output/repairs``; return every difference."""
+    output = output or new_run_folder(spark, "feed_archive_reconciliation")
+    archive, feed = load_table(spark, data_dir, "review_archive"), feed_table(spark, data_dir)
+    place = posixpath.join(output, "report")
+    reconciliation.feed_archive_reconciliation(archive, feed).write.mode(write_mode(replace)).parquet(place)
+    report = spark.read.parquet(place)
+    repairs = reconciliation.archive_repairs(archive, feed, report)
+    repairs.write.mode(write_mode(replace)).parquet(posixpath.join(output, "repairs"))
+    return report
+
+
+def rating_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, the periods between the days on which its star ratings turned."""
+    return turning_points.rating_turning_points(load_table(spark, data_dir, "star_ratings"))

@@ -53,3 +53,22 @@ SELECT Genre, Word, count(*) FILTER (negative) AS Negative_Reviews, count(*) AS
 FROM (SELECT Genre, negative, unnest(list_distinct(list_transform(regexp_extract_all(text, '\\p{{L}}+'), lambda x: lower(x)))) AS Word
       FROM genre_reviews) w
 GROUP BY Genre, Word HAVING bool_or(negative)"""
+
+RELEASE_RECEPTION_SQL = f"""WITH matched AS (
+  SELECT r.release_id, {FINITE_POLARITY} AS p
+  FROM ({UNIQUE}) e ASOF JOIN (SELECT App, released_at, max(release_id) AS release_id FROM app_releases GROUP BY ALL) r
+    ON e.App = r.App AND e.posted_at >= r.released_at),
+received AS (SELECT release_id, count(*) AS n, avg(p) AS mean FROM matched GROUP BY release_id)
+SELECT release_id, App, Version, coalesce(n, 0) AS Events, mean AS Average_Sentiment_Polarity,
+  lag(mean) OVER (PARTITION BY App ORDER BY released_at, release_id) AS Previous_Sentiment_Polarity
+FROM app_releases LEFT JOIN received USING (release_id)"""
+
+_COMPARED = ("App", "Translated_Review", "Sentiment", "Sentiment_Polarity", "Sentiment_Subjectivity", "posted_at")
+_CHANGED = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in _COMPARED)
+
+FEED_ARCHIVE_RECONCILIATION_SQL = f"""SELECT * FROM (
+  SELECT coalesce(a.feed_id, f.feed_id) AS feed_id,
+    CASE WHEN a.feed_id IS NULL THEN 'missing' WHEN f.feed_id IS NULL THEN 'surplus' ELSE 'altered' END AS Difference,
+    CASE WHEN a.feed_id IS NULL OR f.feed_id IS NULL THEN [] ELSE list_filter([{_CHANGED}], lambda x: x IS NOT NULL) END AS Changed_Columns
+  FROM review_archive a FULL JOIN ({UNIQUE}) f ON a.feed_id = f.feed_id)
+WHERE Difference <> 'altered' OR len(Changed_Columns) > 0"""

@@ -1,10 +1,13 @@
 """Jobs that look for something to act on, against their reference SQL and plain Python."""
 
+import itertools
 import math
 import os
+import random
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from storelens.operators.ranking import rank_all
 from storelens.operators.similarity import similar_apps
 from storelens.plans import insights as jobs
 from storelens.plans import insights_sql as sql
+from storelens.operators.turning_points import cheapest_periods
 from storelens.sources.csv_audit import field_count
 from tests.compare import assert_same, duck, rows_of
 from tests.conftest import data_dir
@@ -24,6 +28,8 @@ CASES = {
     "orphan_review_repairs": sql.ORPHAN_REVIEW_REPAIRS_SQL,
     "update_sentiment_shift": sql.UPDATE_SENTIMENT_SHIFT_SQL,
     "genre_complaint_words": sql.GENRE_COMPLAINT_WORDS_SQL,
+    "release_reception": sql.RELEASE_RECEPTION_SQL,
+    "feed_archive_reconciliation": sql.FEED_ARCHIVE_RECONCILIATION_SQL,
 }
 
 
@@ -123,3 +129,73 @@ def test_fields_are_counted_outside_quotes(spark):
     lines = {"": 1, "a,b": 2, 'a,"b,c",d': 3, '"a ""x, y"" b",c': 2, 'a,"b,c': 2, '\\"a,b\\",c': 3, '"a\\",b",c': 2, ",,": 3}
     rows = spark.createDataFrame(list(lines.items()), "line string, n int").select("line", "n", field_count("line").alias("got"))
     assert [r for r in rows.collect() if r.n != r.got] == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_typical_reviews_are_the_best_of_their_group(spark, folder):
+    reviews = spark.read.parquet(f"{data_dir(folder)}/app_reviews.parquet")
+    groups = defaultdict(list)
+    for r in reviews.collect():
+        if r.Translated_Review not in (None, "nan") and r.Sentiment in ("Positive", "Negative"):
+            groups[r.App, r.Sentiment].append(r.Translated_Review)
+    got = {(r.App, r.Sentiment): r for r in jobs.typical_reviews(spark, data_dir(folder)).collect()}
+    for key, texts in groups.items():
+        words = {t: {w.lower() for w in regex.findall(r"\p{L}+", t)} for t in texts}
+        counts = Counter(w for t in texts for w in words[t])
+        length = math.sqrt(sum(n * n for n in counts.values()))
+        scores = {t: sum(counts[w] for w in ws) / math.sqrt(len(ws)) / length for t, ws in words.items() if ws}
+        if scores:
+            r = got.pop(key)
+            assert r.Reviews == len(texts)
+            assert r.Typicality == pytest.approx(max(scores.values())) == scores[r.Translated_Review]
+    assert not got
+
+
+def test_every_event_is_written_once_with_its_release(spark):
+    output = os.path.join(tempfile.mkdtemp(prefix="storelens-releases-"), "out")
+    jobs.release_reception(spark, data_dir("odd"), output=output)
+    feed = spark.read.parquet(f"{data_dir('odd')}/review_feed.parquet")
+    written = spark.read.parquet(output)
+    assert written.columns == [*feed.columns, "release_id"]
+    assert rows_of(written.drop("release_id")) == rows_of(feed.distinct())
+
+
+def test_repairs_make_the_archive_agree(spark):
+    output = os.path.join(tempfile.mkdtemp(prefix="storelens-archive-"), "out")
+    report = jobs.feed_archive_reconciliation(spark, data_dir("odd"), output=output)
+    archive = spark.read.parquet(f"{data_dir('odd')}/review_archive.parquet")
+    feed = spark.read.parquet(f"{data_dir('odd')}/review_feed.parquet")
+    mended = archive.join(report, "feed_id", "left_anti").unionByName(spark.read.parquet(f"{output}/repairs"))
+    assert rows_of(mended) == rows_of(feed.distinct().select(*archive.columns))
+
+
+def _division_cost(days, starts, price):
+    cost = price * (len(starts) - 1)
+    for a, b in zip(starts, [*starts[1:], len(days)]):
+        part = [x for day in days[a:b] for x in day]
+        cost += sum((x - sum(part) / len(part)) ** 2 for x in part)
+    return cost
+
+
+def test_periods_are_the_cheapest_of_all_divisions():
+    rng = random.Random(8)
+    for _ in range(60):
+        level = rng.choice([1, 3, 5])
+        days = []
+        for _ in range(rng.randint(1, 9)):
+            level = rng.choice([1, 3, 5]) if rng.random() < 0.3 else level
+            days.append([min(5, max(1, level + rng.randint(-1, 1))) for _ in range(rng.randint(1, 9))])
+        sums = [np.array([sum(x**k for x in day) for day in days]) for k in range(3)]
+        got = _division_cost(days, cheapest_periods(*sums, 15.0), 15.0)
+        every = ([0, *cut] for n in range(len(days)) for cut in itertools.combinations(range(1, len(days)), n))
+        assert got == pytest.approx(min(_division_cost(days, starts, 15.0) for starts in every))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_periods_hold_every_rating_once(spark, folder):
+    d = data_dir(folder)
+    rows = jobs.rating_turning_points(spark, d)
+    totals = rows.groupBy("App").agg(F.sum("Ratings").alias("n"), F.sum(F.col("Ratings") * F.col("Average_Stars")).alias("stars"), F.min("Period_Start").alias("first"), F.max("Period_End").alias("last"))
+    want = "SELECT App, count(*), sum(Stars)::DOUBLE, min(rated_at)::DATE, max(rated_at)::DATE FROM star_ratings WHERE Stars BETWEEN 1 AND 5 GROUP BY App"
+    assert_same(totals, duck(d), want)
+    assert rows.groupBy("App").count().filter("count > 1").count() > 0
