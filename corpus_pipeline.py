@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.bpe import decode_ids, encode_texts
+from storelens.llm.bpe import code_texts
 from storelens.llm.language import language_of, train_language_model
 from storelens.llm.mixing import mix_sources
 from storelens.llm.near_duplicates import near_duplicate_components
@@ -26,7 +26,7 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that get a language, which are those with a letter.
+    """Documents that get a language, which are those with a letter; a null ``lang`` becomes the predicted one.
 
     However unsure a prediction is, its document stays: the score depends on how many
     languages were learned, and texts in several languages score low. Without any
@@ -36,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if net is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     model = spark.sparkContext.broadcast(net)
-    return docs.filter(language_of(model, F.col("text"))["score"] > 0)
+    found = docs.withColumn("_found", language_of(model, F.col("text"))).filter("_found.score > 0")
+    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with a check that they decode to it. A null text has no ids and decodes to an empty one."""
-    coded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text")))
+    coded = code_texts(docs.select("doc_id", "lang", "source", "text"))
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.select("doc_id", "lang", "source", "token_ids", exact.alias("decodes"))
 

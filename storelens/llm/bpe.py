@@ -33,7 +33,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -246,16 +246,18 @@ class BytePairCodec:
         return b"".join(map(self._tokens.__getitem__, ids))
 
 
+def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.zeros(len(rows) + 1, np.int32)
+    np.cumsum([len(r) for r in rows], out=offsets[1:])
+    return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.zeros(0, np.int32))
+
+
 def encode_column(codec, text: Column) -> Column:
     """Token ids (``array<int>``) of a text column; a null text has the ids of an empty one. ``codec`` is a broadcast."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = codec.value
-        rows = list(encoder.encode_batch(t.as_py() or "" for t in texts))
-        offsets = np.zeros(len(rows) + 1, np.int32)
-        np.cumsum([len(r) for r in rows], out=offsets[1:])
-        return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.zeros(0, np.int32))
+        return _id_lists(list(codec.value.encode_batch(t.as_py() or "" for t in texts)))
 
     return encode(text)
 
@@ -287,3 +289,23 @@ def decode_ids(docs: DataFrame, ranks_path: str | None = None, ids: str = "token
     """``docs`` with the bytes that its token ids stand for in column ``decoded`` (replaced if it exists)."""
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path or default_ranks_path())))
     return docs.withColumn(decoded, decode_column(codec, F.col(ids)))
+
+
+def code_texts(
+    docs: DataFrame, ranks_path: str | None = None, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_ids` in one pass, for checking the ids while writing them.
+
+    Two separate columns would make Spark encode every text twice.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path or default_ranks_path())))
+    both = StructType().add("ids", ArrayType(IntegerType())).add("decoded", BinaryType())
+
+    @F.arrow_udf(both)
+    def code(texts: pa.Array) -> pa.Array:
+        coder = codec.value
+        rows = list(coder.encode_batch(t.as_py() or "" for t in texts))
+        read = pa.array([coder.decode(r.tolist()) for r in rows], pa.binary())
+        return pa.StructArray.from_arrays([_id_lists(rows), read], ["ids", "decoded"])
+
+    return docs.withColumn("_coded", code(text)).withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")

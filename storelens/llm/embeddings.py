@@ -7,7 +7,9 @@
    mostly those whose value lies close to zero, so a lookup tries a piece with its
    ``WEAK_BITS`` weakest bits set in every way. A pair counts where it is found first.
 3. Lookups are tried on pairs made from the sample, just as far apart as links may
-   be. Further rotations follow until hardly any of these pairs are missed.
+   be. Further rotations follow until hardly any of these pairs are missed. Every
+   other one keeps the common mean in the vectors: when most of them lie close
+   together, nothing but noise is left without it.
 4. Candidates are compared by the cosine of their original vectors.
 
 Equal vectors are one class all the way, however many there are.
@@ -31,8 +33,9 @@ TABLES = 4
 PIECE_BITS = CODE_BITS // TABLES
 WEAK_BITS = 4
 MOST_MISSED = 0.001  # share of pairs at the least cosine; closer pairs are missed less often
-MOST_ROTATIONS = 12
+MOST_ROTATIONS = 64
 SAMPLE_VECTORS = 10_000
+LEAST_PAIRS = 4_000  # pairs that lookups are tried on; few vectors take part in several
 ITERATIONS = 50
 
 
@@ -42,12 +45,13 @@ class Rotation(NamedTuple):
     most_apart: int  # bits in which codes of linked vectors may differ
 
 
-def learn_rotation(vectors: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of unit vectors (n, d), and the projection (d, CODE_BITS) whose signs are their codes.
+def learn_rotation(vectors: np.ndarray, seed: int = 3, centre: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """What to subtract from unit vectors (n, d), and the projection (d, CODE_BITS) whose signs are their codes.
 
-    Vectors of fewer dimensions than ``CODE_BITS`` get their other bits by random rotations.
+    With ``centre`` their mean is subtracted, else nothing. Vectors of fewer dimensions than
+    ``CODE_BITS`` get their other bits by random rotations.
     """
-    mean = vectors.mean(axis=0)
+    mean = vectors.mean(axis=0) * centre
     centred = vectors - mean
     components = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :CODE_BITS]
     bits = components.shape[1]
@@ -92,11 +96,14 @@ def pairs_at(vectors: np.ndarray, cosine: float, seed: int = 4) -> np.ndarray:
 
 
 def learn_rotations(vectors: np.ndarray, cosine: float) -> list[Rotation]:
-    """Rotations whose tables together find nearly all pairs of unit vectors at this cosine."""
+    """Rotations whose tables together find nearly all pairs of unit vectors at this cosine; an error if they can't."""
+    vectors = vectors[np.arange(max(len(vectors), LEAST_PAIRS)) % len(vectors)]
     others = pairs_at(vectors, cosine)
     missed, rotations = np.ones(len(vectors), bool), []
-    while len(rotations) < MOST_ROTATIONS and missed.mean() > MOST_MISSED:
-        mean, projection = learn_rotation(vectors, seed=3 + len(rotations))
+    while missed.mean() > MOST_MISSED:
+        if len(rotations) == MOST_ROTATIONS:
+            raise RuntimeError(f"{MOST_ROTATIONS} rotations miss {missed.mean():.1%} of the pairs at cosine {cosine}")
+        mean, projection = learn_rotation(vectors, seed=3 + len(rotations), centre=len(rotations) % 2 == 0)
         (one, one_weak), (other, other_weak) = (_codes(x, mean, projection) for x in (vectors, others))
         apart = one ^ other
         found = np.any([(_pieces(apart & ~_weak_mask(weak)) == 0).any(axis=1) for weak in (one_weak, other_weak)], axis=0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.bpe import decode_ids, encode_texts
+from storelens.llm.bpe import code_texts
 from storelens.llm.embeddings import near_vector_components
 from storelens.llm.host_quality import COUNTS, judge_hosts
 from storelens.llm.language import identify_language, train_language_model
@@ -28,7 +28,7 @@ URL_RULES = (
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its token count and digests of its token ids and of the bytes that they decode to."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode_ids(encode_texts(docs))
+    coded = code_texts(docs)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

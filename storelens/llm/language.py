@@ -14,10 +14,10 @@ two neighbouring bytes at a time.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -30,7 +30,7 @@ WINDOWS_PER_DOC = 3
 UNDETERMINED = "und"
 ROWS_AT_ONCE = 64  # windows scored together; their answers fit the processor's cache
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def windows_of(text: bytes) -> bytes:

@@ -1,9 +1,10 @@
 """URL filtering: allow and block rules, and a classifier for every other URL.
 
 The classifier is a logistic regression on hashed character n-grams of host and
-path. It learns from a small labelled table: the site names of ``SITES``, each in
-the usual surroundings of ``ADDRESSES``. Since both verdicts get the same
-surroundings, only the words in a name count, also inside longer names.
+path. It learns from a small labelled table: the words of ``SITES``, alone and joined
+to common ``COMPANIONS``, in the usual surroundings of ``ADDRESSES``. Since both
+verdicts get the same surroundings, only the words themselves count. Unwanted words
+that are not in the table are mostly allowed.
 """
 
 from __future__ import annotations
@@ -18,33 +19,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAMS = (3, 4, 5)
-FEATURES = 1 << 14
+FEATURES = 1 << 20
 
-# Typical site names by verdict: advertising, adult content, gambling, drugs, fraud and piracy, or none of these.
+# Words of site names by verdict: advertising, adult content, gambling, drugs, fraud and piracy, or none of these.
 SITES = {
     "block": """
-        ads ads-server adserver popads doubleads ads-track track tracker tracking clicktrack ad-click banner-ads
-        adult adult-chat adult-video adults-only xxx xxx-tube porn porntube free-porn sex sexcam sex-chat nude nudes escort
-        casino casino-spin online-casino casino-win bet bets betting free-bets bet-now slots free-slots jackpot poker poker-win
-        pills cheap-pills pills-online viagra buy-viagra cheap-meds payday-loan fast-loan free-money win-money lottery
-        warez cracked keygen torrent free-torrent malware phishing scam spam spam-mail spam-farm link-farm click-farm
+        ads adserver advert popup banner clicks tracker tracking affiliate adult xxx porn sex erotic nude naked escort fetish
+        hentai webcamgirls hookup casino gambling bet bets betting wager slots jackpot poker roulette blackjack bingo lottery
+        lotto pills viagra cialis steroids weightloss payday quickloan freemoney getrich prizes giveaway forex cryptoprofit
+        warez crack cracked keygen torrent pirated serials malware phishing scam spam hacked cheats fakeid replica counterfeit
     """,
     "allow": """
-        news blog daily times herald tribune journal magazine radio television docs library museum university college school
-        science history weather recipes kitchen garden travel hotel music concert theatre film cinema art gallery photo sports
-        football tennis health hospital doctor city council parliament forum wiki code software research paper shop store
-        market fashion shoes furniture books bank insurance law court tax jobs career family children animals birds forest
-        river mountain island ocean nation station action motion thread mother father another other weather-map together
-        theory there then than that this thing things think thin thorn theme thesis tenth month north south earth health-care
-        garden-club farm farm-life green-farm address addition madness reads threads leads roads pads track-record-shop
-        alphabet better bettercooking essex middlesex sussex passion session mission nation-news intention attention mention
-        entire enter reason onion union notion option lotion portion edition tradition condition position onward inner
+        news daily times herald tribune journal magazine radio television docs library museum university college school academy
+        history science physics chemistry biology weather climate recipes cooking kitchen bakery garden flowers travel hotel flights
+        maps music concert orchestra theatre film cinema art gallery photo design sports football tennis cycling running swimming
+        health hospital doctor dentist clinic city council parliament government police forum wiki encyclopedia dictionary code
+        software developer python database network research paper store market fashion shoes furniture books bookshop bank insurance
+        law court tax jobs career family children parents baby animals birds dogs horses forest river mountain island ocean beach
+        nation region village church charity energy solar engine motor cars trains aviation shipping farm tractor winery brewery
+        coffee tea pizza restaurant catering wedding events calendar language translation grammar poetry stories letters opinion
+        economy business startup finance accounting property housing building architecture carpenter plumbing electric tools garage
     """,
 }
-ADDRESSES = (
-    "{}.example.com/", "www.{}.example.net/en/100", "m.{}.example.org/de/2000", "blog.{}.example.com/fr/30000.html",
-    "{}.example.net/es/400/", "{}.example.org/en/50000", "www.{}.example.com/de/600/", "blog.{}.example.org/es/70000",
-)
+# Words that go with any site name; each name is also learnt inside a few longer ones.
+COMPANIONS = "my the best top new free online world club zone hub point center group live today".split()
+ADDRESSES = ("{}.example.com/", "www.{}.example.net/en/100", "m.{}.example.org/de/2000", "blog.{}.example.com/fr/30000.html")
 
 
 class Rule(NamedTuple):
@@ -82,18 +81,25 @@ def character_grams(host: Column, path: Column) -> Column:
     return F.flatten(F.array(*[F.transform(s, lambda i, n=n: F.substring(address, i, F.lit(n))) for s, n in zip(starts, GRAMS)]))
 
 
+def site_names(word: str, number: int) -> list[str]:
+    """A word as a site name, and in longer names with three of the companions."""
+    before, after, joined = (COMPANIONS[(number * k + k) % len(COMPANIONS)] for k in (1, 3, 7))
+    return [word, f"{before}-{word}", f"{word}-{after}", f"{joined}{word}"]
+
+
 def train_url_model(spark: SparkSession, sites: dict[str, str] = SITES) -> PipelineModel:
-    """Fits the classifier on site names listed by verdict."""
+    """Fits the classifier on words listed by verdict."""
     rows = [
         (float(verdict == "block"), "http://" + address.format(site))
         for verdict, names in sites.items()
-        for site in names.split()
+        for number, word in enumerate(names.split())
+        for site in site_names(word, number)
         for address in ADDRESSES
     ]
     table = spark.createDataFrame(rows, "label double, url string")
     grams = table.select("label", character_grams(url_host(F.col("url")), url_path(F.col("url"))).alias("_grams"))
     hashing = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True)
-    regression = LogisticRegression(featuresCol="_features", regParam=0.002, threshold=0.7, predictionCol="_blocked", probabilityCol="_odds", rawPredictionCol="_raw")
+    regression = LogisticRegression(featuresCol="_features", regParam=0.002, threshold=0.65, predictionCol="_blocked", probabilityCol="_odds", rawPredictionCol="_raw")
     return Pipeline(stages=[hashing, regression]).fit(grams)
 
 

@@ -55,6 +55,13 @@ def test_both_segment_trees_merge_alike(codec):
     assert [np.frombuffer(p, np.int32).tolist() for p in packed] == [bpe.merge_long_piece(p, codec.ranks) for p in pieces]
 
 
+def test_one_pass_codes_like_two(codec, odd, empty):
+    rows = bpe.code_texts(odd).collect()
+    assert sorted(map(repr, rows)) == sorted(map(repr, bpe.decode_ids(bpe.encode_texts(odd)).collect()))
+    assert all(r.token_ids == codec.encode(r.text or "") and bytes(r.decoded) == (r.text or "").encode() for r in rows)
+    assert bpe.code_texts(empty).count() == 0
+
+
 def test_encoding_odd_rows(odd, empty):
     rows = bpe.decode_ids(bpe.encode_texts(odd)).collect()
     assert len(rows) == odd.count() and all(bytes(r.decoded) == (r.text or "").encode() for r in rows)
@@ -127,6 +134,8 @@ def test_language_on_texts_not_seen(spark, odd, empty):
     assert test.filter("lang = lang_pred").count() > 0.95 * test.count()
     found = {r.doc_id: (r.lang_pred, r.score) for r in identify_language(odd, model).collect()}
     assert found[0] == found[1] == found[2] == ("und", 0.0) and found[3][0] in words
+    signs = spark.createDataFrame([("½ ² ① 7",), ("½ ª",)], "text string")
+    assert [r.lang_pred == "und" for r in identify_language(signs, model).collect()] == [True, False]
     assert train_language_model(empty) is None and identify_language(odd, None).filter("lang_pred <> 'und'").count() == 0
 
 
@@ -225,6 +234,23 @@ def test_longest_rule_wins(spark):
     assert judge_urls(pages.limit(0), rules, train_url_model(spark)).count() == 0
 
 
+# Made-up names that the classifier has not seen, half of them unwanted.
+UNSEEN_NAMES = {
+    "block": "lucky-casinos royalpoker sportsbetting247 hotporn-videos buy-viagra-cheap adultdating bingo-palace megajackpots "
+             "torrents-bay keygens-download nudecams slotsparadise spammers-list online-roulette-king scamcoins",
+    "allow": "london-museums cityweather tennis-lessons old-town-bakery cookingwithanna historytoday springflowers "
+             "carpenters-guild jazzmusic poetry-corner village-school smallbusiness-advice mountainbikes law-library familydoctors",
+}
+
+
+def test_names_not_seen(spark):
+    """Harmless names pass; of unwanted ones those are blocked that resemble a learnt word, about a third."""
+    rows = [(f"https://{name}.example.org/a/1", verdict) for verdict, names in UNSEEN_NAMES.items() for name in names.split()]
+    judged = judge_urls(spark.createDataFrame(rows, "url string, want string"), [], train_url_model(spark))
+    right = {r.want: r["count"] for r in judged.filter("verdict = want").groupBy("want").count().collect()}
+    assert right["block"] >= 5 and right["allow"] == 15, right
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.lists(st.sampled_from([*chat.CONTROL, "<", "[", "\\", "|im_end|>", "/s>", "a", "\n"])).map("".join))
 def test_escaping_is_reversible(text):
@@ -284,6 +310,19 @@ def test_hardly_any_vector_link_is_missed(spark, common):
     assert (found <= links).all() and found.sum() >= 0.995 * links.sum(), found.sum() / links.sum()
 
 
+@pytest.mark.parametrize("count, grouped, size", [(2, 2, 64), (10, 10, 64), (2000, 1800, 64), (400, 360, 16)])
+def test_links_in_one_crowded_direction_are_found(spark, count, grouped, size):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(count, size))
+    x[:grouped] = rng.normal(size=size) + 0.17 * x[:grouped]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    rows = near_vector_components(spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")).collect()
+    found = np.array([r.n_links for r in sorted(rows)])
+    assert links.sum() > 0.5 * grouped * (grouped - 1)
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum(), found.sum() / links.sum()
+
+
 @pytest.mark.parametrize("size", [3, 16, 48])
 def test_short_vectors_spread_over_every_table(size):
     x = np.random.default_rng(9).normal(size=(2000, size))

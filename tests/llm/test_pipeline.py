@@ -46,8 +46,11 @@ def test_texts_in_many_languages_stay(spark):
 
     rows = [(n, text(lang, 60), lang) for n, lang in enumerate(letters * 20)]
     rows.append((900, " ".join(text(lang, 300) for lang in letters), None))
+    rows += [(1000 + n, text(lang, 60), None) for n, lang in enumerate(letters)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert pipeline.keep_known_languages(spark, docs, "").count() == len(rows)
+    kept = pipeline.keep_known_languages(spark, docs, "").collect()
+    assert len(kept) == len(rows)
+    assert {r.doc_id - 1000: r.lang for r in kept if r.doc_id >= 1000} == dict(enumerate(letters))  # predicted
 
 
 def test_one_of_each_group_of_copies_stays(spark, docs):
