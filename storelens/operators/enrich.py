@@ -23,16 +23,17 @@ from storelens.operators.joins import SALT, hot_lookup_join, hot_salted, scan_po
 from storelens.operators.reviews import readable_row, reviewed_app_sentiment
 
 
-def enrich_left(left: DataFrame, right: DataFrame, key: str = "App") -> DataFrame:
+def enrich_left(left: DataFrame, right: DataFrame, key: str = "App", counted: DataFrame | None = None) -> DataFrame:
     """Left outer equi-join in SQL with USING semantics: key first, then left, then right.
 
     ``right`` holds one row per key; the left rows of the heaviest keys are
     spread over many tasks by a salt that both sides share. ``left`` must
     come straight from a file scan: the salt is the row's position there,
-    which also splits large groups of identical rows.
+    which also splits large groups of identical rows. ``counted`` is the raw table
+    in which to look for the heaviest keys, so that only its ``key`` is read for that.
     """
     spark = left.sparkSession
-    salted, spread = hot_salted(left, right, key, salt_by=scan_position())
+    salted, spread = hot_salted(left, right, key, salt_by=scan_position(), counted=counted)
     joined = spark.sql(
         f"SELECT * FROM {{left}} LEFT OUTER JOIN {{right}} USING (`{key}`, `{SALT}`)",
         left=salted,
@@ -43,7 +44,7 @@ def enrich_left(left: DataFrame, right: DataFrame, key: str = "App") -> DataFram
 
 def apps_with_sentiment(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every cleaned listing with its app's mean surviving polarity as the last column."""
-    return enrich_left(clean_apps(catalog), reviewed_app_sentiment(reviews), "App")
+    return enrich_left(clean_apps(catalog), reviewed_app_sentiment(reviews), "App", counted=catalog)
 
 
 def app_genre_rows(catalog: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def genre_app_sentiment_matches(catalog: DataFrame, reviews: DataFrame) -> DataF
     """
     listings = clean_apps(catalog).select("App", "Genres", "Rating")
     matched = hot_lookup_join(
-        listings, reviewed_app_sentiment(reviews), "App", "inner", salt_by=scan_position()
+        listings, reviewed_app_sentiment(reviews), "App", "inner", salt_by=scan_position(), counted=catalog
     )
     return matched.select(
         F.explode("Genres").alias("Genre"), "App", "Rating", "Average_Sentiment_Polarity"

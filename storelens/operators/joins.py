@@ -72,15 +72,17 @@ def hot_salted(
     key: str,
     salts: int = HOT_SALTS,
     salt_by: Column | None = None,
+    counted: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both join inputs with a ``_salt`` column that spreads only the heaviest keys over ``salts`` slots.
 
     The heavy keys are found first (:func:`hot_keys`, fewer than ``HOT_SHARE``
     values, so broadcasting them is bounded). Rows of other keys keep slot 0
     and their lookup row is not copied, so the lookup side grows by at most
-    ``HOT_SHARE * salts`` rows however large it is.
+    ``HOT_SHARE * salts`` rows however large it is. ``counted`` is where the heavy keys
+    are looked for: the table that ``rows`` come from, if preparing them is costly.
     """
-    hot = F.broadcast(hot_keys(rows, key).withColumn(HOT, F.lit(True)))
+    hot = F.broadcast(hot_keys(rows if counted is None else counted, key).withColumn(HOT, F.lit(True)))
     basis = salt_by if salt_by is not None else F.xxhash64(*[F.col(c) for c in rows.columns])
     salted = (
         rows.join(hot, key, "left")
@@ -99,7 +101,8 @@ def hot_lookup_join(
     how: str = "inner",
     salts: int = HOT_SALTS,
     salt_by: Column | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`lookup_join` that spreads only the heaviest keys, each over ``salts`` slots."""
-    salted, spread = hot_salted(rows, lookup, key, salts, salt_by)
+    """:func:`lookup_join` that spreads only the heaviest keys, each over ``salts`` slots; see :func:`hot_salted`."""
+    salted, spread = hot_salted(rows, lookup, key, salts, salt_by, counted)
     return salted.join(spread, [key, SALT], how).drop(SALT)

@@ -54,12 +54,14 @@ def best_apps(
     With ``single_file`` the folder holds one part file whose line order is the
     rating order; otherwise part files are written in parallel and their
     name order is the rating order. An existing ``output`` is replaced only
-    with ``replace=True``.
+    with ``replace=True``. The table that is returned is sorted by a second key too, or
+    all rows of a very common rating would be sorted by one task.
     """
     output = output or new_run_folder(spark, "best_apps")
     write_delimited(cat.best_apps(catalog_table(spark, data_dir), min_rating), output,
                     single_file=single_file, replace=replace)
-    return read_delimited(spark, output, BEST_APPS_SCHEMA).orderBy(F.desc("Rating"))
+    rows = read_delimited(spark, output, BEST_APPS_SCHEMA).withColumn("_row", F.monotonically_increasing_id())
+    return rows.orderBy(F.desc("Rating"), "_row").drop("_row")
 
 
 def clean_apps(spark: SparkSession, data_dir: str) -> DataFrame:
