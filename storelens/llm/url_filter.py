@@ -77,8 +77,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def character_grams(host: Column, path: Column) -> Column:
     """All character n-grams of host and path; digits all read 0."""
     address = F.concat(F.lit("^"), F.translate(F.concat(host, path), "123456789", "000000000"), F.lit("$"))
-    starts = [F.sequence(F.lit(1), F.greatest(F.length(address) - n + 1, F.lit(1))) for n in GRAMS]
-    return F.flatten(F.array(*[F.transform(s, lambda i, n=n: F.substring(address, i, F.lit(n))) for s, n in zip(starts, GRAMS)]))
+
+    def grams(a: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(a) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(a, i, F.lit(n)))
+
+    # As a lambda's variable, the address is computed once and not again for every gram.
+    return F.flatten(F.flatten(F.transform(F.array(address), lambda a: F.array(*[grams(a, n) for n in GRAMS]))))
 
 
 def site_names(word: str, number: int) -> list[str]:
