@@ -120,8 +120,9 @@ def write_training_order(
     count = sequences.count()
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sequences.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    starts = stored(starts, "starts")  # one small row per task; as a file its size is known, and Spark can choose the join by it
     placed = (
-        sequences.join(F.broadcast(starts), "part")  # one small row per task that wrote sequences
+        sequences.join(starts, "part")
         .withColumn("slot", _slot(F.col("start") + F.col("row"), count, order_key))
         .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
     )
