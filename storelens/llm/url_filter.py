@@ -4,7 +4,7 @@ The classifier is a logistic regression on hashed character n-grams of host and
 path. It learns from a small labelled table: the words of ``SITES``, alone and joined
 to common ``COMPANIONS``, in the usual surroundings of ``ADDRESSES``. Since both
 verdicts get the same surroundings, only the words themselves count. Unwanted words
-that are not in the table are mostly allowed.
+that resemble none of the table are allowed.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAMS = (3, 4, 5)
-FEATURES = 1 << 20
+FEATURES = 1 << 18
 
 # Words of site names by verdict: advertising, adult content, gambling, drugs, fraud and piracy, or none of these.
 SITES = {
@@ -101,7 +101,8 @@ def train_url_model(spark: SparkSession, sites: dict[str, str] = SITES) -> Pipel
         for site in site_names(word, number)
         for address in ADDRESSES
     ]
-    table = spark.createDataFrame(rows, "label double, url string")
+    # The table is small and fixed: one task learns from it, without sending all weights around at every step.
+    table = spark.createDataFrame(rows, "label double, url string").coalesce(1)
     grams = table.select("label", character_grams(url_host(F.col("url")), url_path(F.col("url"))).alias("_grams"))
     hashing = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(featuresCol="_features", regParam=0.002, threshold=0.65, predictionCol="_blocked", probabilityCol="_odds", rawPredictionCol="_raw")

@@ -12,6 +12,7 @@ from storelens.llm import next_rows
 from storelens.llm.fingerprints import BUCKETS, WORDS_IN_KMER, add_fingerprint
 from storelens.llm.language import FILTERS, WIDTHS, WINDOW, ByteConvNet
 from storelens.llm.mixing import mix_sources, source_targets
+from storelens.llm.url_filter import GRAMS, character_grams
 
 
 def test_network_answers_equal_a_plain_convolution():
@@ -109,3 +110,11 @@ def test_targets_and_copies_equal_plain_sharing(spark):
     for row in mix_sources(docs).collect():
         rate = row.target / row.source_size
         assert int(rate) <= row.copies <= int(rate) + 1 and row.taken == row.copies * row.size <= 3 * row.size
+
+
+def test_character_grams_equal_slices(spark):
+    urls = [("a.example.com", "/en/190"), ("", ""), ("b", "")]
+    rows = spark.createDataFrame(urls, "host string, path string").select("host", "path", character_grams(F.col("host"), F.col("path")).alias("grams"))
+    for host, path, grams in rows.collect():
+        address = "^" + re.sub("[0-9]", "0", host + path) + "$"
+        assert grams == [address[i : i + n] for n in GRAMS for i in range(max(1, len(address) - n + 1))]

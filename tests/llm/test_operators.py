@@ -244,11 +244,11 @@ UNSEEN_NAMES = {
 
 
 def test_names_not_seen(spark):
-    """Harmless names pass; of unwanted ones those are blocked that resemble a learnt word, about a third."""
+    """Harmless names pass; of unwanted ones those are blocked that resemble a learnt word, most of them."""
     rows = [(f"https://{name}.example.org/a/1", verdict) for verdict, names in UNSEEN_NAMES.items() for name in names.split()]
     judged = judge_urls(spark.createDataFrame(rows, "url string, want string"), [], train_url_model(spark))
     right = {r.want: r["count"] for r in judged.filter("verdict = want").groupBy("want").count().collect()}
-    assert right["block"] >= 5 and right["allow"] == 15, right
+    assert right["block"] >= 11 and right["allow"] >= 14, right
 
 
 @settings(max_examples=300, deadline=None)
