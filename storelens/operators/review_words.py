@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.catalog import clean_apps
-from storelens.operators.joins import lookup_join
+from storelens.operators.joins import split_by_weight
 from storelens.operators.review_stats import NON_LETTERS, PLACEHOLDER
 from storelens.schemas import SENTIMENT_LABELS
-from storelens.session import new_run_folder
 
 
 def distinct_words(text: Column | str) -> Column:
@@ -43,39 +42,54 @@ def genre_complaint_words(catalog: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _most_typical(reviews: DataFrame) -> DataFrame:
+    """The most typical text of each ``_group`` of reviews, with its typicality and the group's size.
+
+    The text and its names travel with one of its words only. The squared counts of a group's words add up to
+    the counts of all words of all its reviews, so they need no table of their own.
+    """
+    texts = reviews.groupBy("_group", "App", "Sentiment", "Translated_Review").agg(F.count(F.lit(1)).alias("_copies"))
+    words = (
+        texts.withColumn("_words", distinct_words("Translated_Review"))
+        .select("*", F.size("_words").alias("_size"), F.posexplode_outer(F.transform("_words", lambda w: F.xxhash64(w))).alias("_at", "_word"))
+        .select(
+            "_group",
+            F.xxhash64("Translated_Review").alias("_text"),
+            "_copies",
+            "_size",
+            "_word",
+            F.when(F.coalesce("_at", F.lit(0)) == 0, F.struct("App", "Sentiment", "Translated_Review")).alias("_row"),
+        )
+    )
+    count = F.when(F.col("_word").isNotNull(), F.sum("_copies").over(Window.partitionBy("_group", "_word"))).otherwise(0)
+    scores = (
+        words.withColumn("_count", count)
+        .groupBy("_group", "_text")
+        .agg(F.sum("_count").alias("_sum"), F.max("_copies").alias("_copies"), F.max("_size").alias("_size"), F.max("_row").alias("_row"))
+    )
+    less = -F.col("_sum") / F.sqrt("_size")
+    best = scores.groupBy("_group").agg(
+        F.min(F.when(F.col("_size") > 0, F.struct(less.alias("less"), "_row.Translated_Review", "_row.App", "_row.Sentiment"))).alias("_best"),
+        F.sqrt(F.sum(F.col("_copies") * F.col("_sum"))).alias("_length"),
+        F.sum("_copies").alias("Reviews"),
+    )
+    return best.filter("_best IS NOT NULL").select(
+        "_best.App", "_best.Sentiment", "_best.Translated_Review", (-F.col("_best.less") / F.col("_length")).alias("Typicality"), "Reviews"
+    )
+
+
 def typical_reviews(reviews: DataFrame) -> DataFrame:
     """Per App and label, the praise or complaint whose words are most common among all of its kind.
 
     A word's count is the number of the group's reviews with it. ``Typicality`` is the cosine between a
     review's words and these counts. Of equally typical texts the first in code-point order is taken. Equal texts
-    are counted, then handled once. A word that most reviews of an app share is looked up
-    by several tasks.
+    are counted, then handled once. The reviews of an app are shuffled once, as texts, and their words counted
+    where they lie; only the words of the most reviewed apps are shuffled.
     """
-    group = ["App", "Sentiment"]
-    texts = (
+    rows = (
         reviews.filter(F.col("Translated_Review").isNotNull() & (F.col("Translated_Review") != PLACEHOLDER))
         .filter(F.col("Sentiment").isin("Positive", "Negative"))
-        .groupBy(*group, "Translated_Review")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    folder = new_run_folder(reviews.sparkSession, "review-words")
-    texts.withColumn("_words", distinct_words("Translated_Review")).write.parquet(folder)
-    texts = reviews.sparkSession.read.parquet(folder).withColumn("_text", F.struct(*group, F.xxhash64("Translated_Review").alias("a"), F.hash("Translated_Review").alias("b")))
-    words = texts.select("_text", "_copies", F.size("_words").alias("_size"), F.explode("_words").alias("_w")).withColumn(
-        "_word", F.struct("_text.App", "_text.Sentiment", "_w")
-    )
-    counts = words.groupBy("_word").agg(F.sum("_copies").alias("_count"))
-    lengths = counts.groupBy("_word.App", "_word.Sentiment").agg(F.sqrt(F.sum(F.col("_count") * F.col("_count"))).alias("_length"))
-    scores = lookup_join(words.select("_text", "_size", "_word"), counts, "_word").groupBy("_text").agg(
-        (F.sum("_count") / F.sqrt(F.first("_size"))).alias("_score")
-    )
-    sizes = texts.groupBy(*group).agg(F.sum("_copies").alias("Reviews"))
-    best = (
-        texts.select("_text", "Translated_Review")
-        .join(scores, "_text")
-        .groupBy("_text.App", "_text.Sentiment")
-        .agg(F.min(F.struct((-F.col("_score")).alias("less"), "Translated_Review")).alias("_best"))
-    )
-    return best.join(lengths, group).join(sizes, group).select(
-        *group, "_best.Translated_Review", (-F.col("_best.less") / F.col("_length")).alias("Typicality"), "Reviews"
+        .select(F.xxhash64("App", "Sentiment").alias("_group"), "App", "Sentiment", "Translated_Review")
     )
+    ordinary, hot = split_by_weight(rows, "_group")
+    return _most_typical(ordinary).unionByName(_most_typical(hot))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import names
 from storelens.operators.ranking import rank_all
+from storelens.operators.review_words import typical_reviews
 from storelens.operators.similarity import similar_apps
 from storelens.plans import insights as jobs
 from storelens.plans import insights_sql as sql
@@ -199,3 +200,11 @@ def test_periods_hold_every_rating_once(spark, folder):
     want = "SELECT App, count(*), sum(Stars)::DOUBLE, min(rated_at)::DATE, max(rated_at)::DATE FROM star_ratings WHERE Stars BETWEEN 1 AND 5 GROUP BY App"
     assert_same(totals, duck(d), want)
     assert rows.groupBy("App").count().filter("count > 1").count() > 0
+
+
+def test_words_of_ordinary_apps_are_counted_where_they_lie(spark):
+    """One shuffle of the texts serves every later step; only much reviewed apps have their words shuffled."""
+    reviews = spark.read.parquet(f"{data_dir('sf0.001')}/app_reviews.parquet")
+    plan = typical_reviews(reviews)._jdf.queryExecution().executedPlan().toString()
+    ordinary, others = plan.split("LeftAnti", 1)
+    assert ordinary.count("Exchange hashpartitioning") == 1 < others.count("Exchange hashpartitioning")
