@@ -208,3 +208,12 @@ def test_words_of_ordinary_apps_are_counted_where_they_lie(spark):
     plan = typical_reviews(reviews)._jdf.queryExecution().executedPlan().toString()
     ordinary, others = plan.split("LeftAnti", 1)
     assert ordinary.count("Exchange hashpartitioning") == 1 < others.count("Exchange hashpartitioning")
+
+
+def test_apps_with_many_words_find_each_other(spark):
+    """Made-up reviews: each word weighs more in 310 apps that have no other than in the two apps with all words."""
+    words = ["alpha", "beta", "gamma", "delta", "kappa", "omega"]
+    rows = [(f"{word} {i}", word) for word in words for i in range(310)] + [("one", " ".join(words)), ("two", " ".join(words))]
+    found = similar_apps(spark.createDataFrame(rows, "App string, Translated_Review string")).filter("Rank = 1 AND App IN ('one', 'two')")
+    got = {r.App: (r.Similar_App, r.Similarity) for r in found.collect()}
+    assert got == {"one": ("two", pytest.approx(1.0)), "two": ("one", pytest.approx(1.0))}
