@@ -88,7 +88,7 @@ def typical_reviews(reviews: DataFrame) -> DataFrame:
     """
     rows = (
         reviews.filter(F.col("Translated_Review").isNotNull() & (F.col("Translated_Review") != PLACEHOLDER))
-        .filter(F.col("Sentiment").isin("Positive", "Negative"))
+        .filter(F.col("App").isNotNull() & F.col("Sentiment").isin("Positive", "Negative"))
         .select(F.xxhash64("App", "Sentiment").alias("_group"), "App", "Sentiment", "Translated_Review")
     )
     ordinary, hot = split_by_weight(rows, "_group")
