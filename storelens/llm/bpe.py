@@ -30,6 +30,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WHITE = " \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 MEMO_WORDS = 500_000
-BATCH_CHARS = 2_000_000  # texts are encoded together up to about so many characters
+BATCH_CHARS = 1_000_000  # texts are encoded together up to about so many characters
 LONG_PIECE = 254  # bytes from which a piece is merged alone
 ROWS_AT_ONCE = 4096  # trees merged together; their arrays fit the processor's cache
 NEVER = 1 << 30
@@ -252,6 +253,13 @@ def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.zeros(0, np.int32))
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in order, cut into arrays that hold less than ``BATCH_CHARS`` bytes after their first text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BATCH_CHARS)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def encode_column(codec, text: Column) -> Column:
     """Token ids (``array<int>``) of a text column; a null text has the ids of an empty one. ``codec`` is a broadcast."""
 
@@ -296,16 +304,19 @@ def code_texts(
 ) -> DataFrame:
     """:func:`encode_texts` and :func:`decode_ids` in one pass, for checking the ids while writing them.
 
-    Two separate columns would make Spark encode every text twice.
+    Two separate columns would make Spark encode every text twice. A worker
+    hands back the ids and bytes of about ``BATCH_CHARS`` at a time, so it never
+    holds those of a whole Arrow batch of long texts.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(read_ranks(ranks_path or default_ranks_path())))
     both = StructType().add("ids", ArrayType(IntegerType())).add("decoded", BinaryType())
 
     @F.arrow_udf(both)
-    def code(texts: pa.Array) -> pa.Array:
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = codec.value
-        rows = list(coder.encode_batch(t.as_py() or "" for t in texts))
-        read = pa.array([coder.decode(r.tolist()) for r in rows], pa.binary())
-        return pa.StructArray.from_arrays([_id_lists(rows), read], ["ids", "decoded"])
+        for texts in chain.from_iterable(map(_parts, batches)):
+            rows = list(coder.encode_batch(t.as_py() or "" for t in texts))
+            read = pa.array([coder.decode(r.tolist()) for r in rows], pa.binary())
+            yield pa.StructArray.from_arrays([_id_lists(rows), read], ["ids", "decoded"])
 
     return docs.withColumn("_coded", code(text)).withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")

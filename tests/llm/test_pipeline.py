@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from storelens.llm import bpe
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, doc string, copies string, score string"
 WORDS = {"en": "the house and of water with this from that have".split(), "de": "das haus und von wasser mit diesem aus wir haben".split()}
@@ -73,6 +75,14 @@ def test_every_text_decodes(spark, docs):
     assert len(coded) == docs.count() and all(r.decodes for r in coded)
 
 
+def test_long_texts_are_encoded_in_parts():
+    """A worker holds the ids of about ``BATCH_CHARS`` bytes of text, not those of a whole Arrow batch."""
+    texts = pa.array(["word " * 20_000, None, ""] * 50 + ["x" * 3 * bpe.BATCH_CHARS, "end"])
+    parts = list(bpe._parts(texts))
+    assert pa.concat_arrays(parts).equals(texts)
+    assert all(sum(len(t or "") for t in part[1:].to_pylist()) < bpe.BATCH_CHARS for part in parts)
+
+
 def test_empty_table(spark, docs):
     empty = docs.limit(0)
     assert all(stage(spark, empty, "").count() == 0 for _, stage in pipeline.STAGES)
