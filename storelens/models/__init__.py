@@ -2,7 +2,8 @@
 
 Features are built with Spark ML transformers (tokenizer, count vectoriser,
 normaliser, assembler, scaler) and models are fitted with Spark's
-distributed optimisers, so training data never leaves the executors.
+distributed optimisers, topics with numpy inside Spark tasks, so training
+data never leaves the executors.
 Held-out sets are chosen by a hash of the text or app name, without looking
 at labels, so a text is either entirely held out or entirely trained on.
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
     CountVectorizer,
     IndexToString,
@@ -14,13 +13,13 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     StringIndexer,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.numbers import is_finite, parse_number
 from storelens.models import spread
+from storelens.models.topics import fit_topics, main_topic
 from storelens.schemas import SENTIMENT_LABELS
 
 TEXT = "Translated_Review"
@@ -108,33 +107,19 @@ def review_topics(
     stop = StopWordsRemover(inputCol="_words", outputCol="_terms")
     counts = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=MOST_WORDS, minDF=min_doc_share)
     featurize = Pipeline(stages=[words, stop, counts]).fit(written)
+    vocabulary = featurize.stages[2].vocabulary
     corpus = featurize.transform(written).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lda = LDA(k=k, maxIter=10, optimizer="online", subsamplingRate=1.0, seed=11, topicDistributionCol="_mix").fit(corpus)
+        topics = fit_topics(corpus, len(vocabulary), k, passes=10, seed=11)
     finally:
         corpus.unpersist()
-    # The fitted vocabulary lives on the driver already;
-    # topic term indices are mapped to words with a join against it.
-    spark = reviews.sparkSession
-    words_df = spark.createDataFrame(
-        list(enumerate(featurize.stages[2].vocabulary)), "term_index int, term string"
+    topic_terms = reviews.sparkSession.createDataFrame(
+        [(n, [vocabulary[i] for i in top]) for n, top in enumerate(topics.top_words(terms))],
+        "Topic int, Topic_Terms array<string>",
     )
-    topic_terms = (
-        lda.describeTopics(terms)
-        .select(F.col("topic").alias("Topic"), F.posexplode("termIndices").alias("_pos", "term_index"))
-        .join(F.broadcast(words_df), "term_index")
-        .groupBy("Topic")
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", "term"))).alias("_terms"))
-        .select("Topic", F.col("_terms.term").alias("Topic_Terms"))
-    )
-    mix = vector_to_array(F.col("_mix"))
-    known = F.array_max(mix) > 0  # a review without any word of the vocabulary has no mix
-    assigned = lda.transform(featurize.transform(written)).select(
-        "App",
-        TEXT,
-        F.when(known, F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("Topic"),
-        F.when(known, F.array_max(mix)).alias("Topic_Weight"),
-    )
-    return assigned.join(F.broadcast(topic_terms), "Topic", "left").select(
-        "App", TEXT, "Topic", "Topic_Weight", "Topic_Terms"
+    assigned = featurize.transform(written).select("App", TEXT, main_topic(topics, F.col("features")).alias("_main"))
+    return (
+        assigned.select("App", TEXT, F.col("_main.topic").alias("Topic"), F.col("_main.weight").alias("Topic_Weight"))
+        .join(F.broadcast(topic_terms), "Topic", "left")
+        .select("App", TEXT, "Topic", "Topic_Weight", "Topic_Terms")
     )

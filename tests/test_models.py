@@ -123,3 +123,22 @@ def test_preparing_a_training_set_starts_no_job(spark):
         prepared.unpersist()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_topics_of_invented_words_are_found(spark):
+    """Texts made up of one of two word lists each; the topics part the lists, however the texts are dealt out."""
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from storelens.models.topics import digamma, fit_topics, main_topic
+
+    assert np.allclose(digamma(np.array([1.0, 0.1])), [-0.5772156649, -10.4237549404])
+    rng = np.random.default_rng(5)
+    rows = [(n, Vectors.sparse(20, {int(w): 2.0 for w in rng.choice(10, 6, replace=False) + 10 * (n % 2)})) for n in range(400)]
+    texts = spark.createDataFrame([*rows, (400, Vectors.sparse(20, {}))], ["n", "features"])
+    models = [fit_topics(texts.repartition(parts).select("features"), 20, 2, passes=5) for parts in (1, 5)]
+    assert np.allclose(models[0].words, models[1].words)
+    found = {r.n: r.main for r in texts.select("n", main_topic(models[0], texts.features).alias("main")).collect()}
+    assert found[400].topic is None and found[400].weight is None
+    assert {found[n].topic for n in range(0, 400, 2)} != {found[n].topic for n in range(1, 400, 2)}
+    assert len({(n % 2, found[n].topic) for n in range(400)}) == 2
