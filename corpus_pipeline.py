@@ -16,6 +16,8 @@ from storelens.llm.mixing import mix_sources
 from storelens.llm.near_duplicates import near_duplicate_components
 from storelens.llm.tables import stored
 
+ARROW_BYTES = 4 << 20
+
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """Each document as the struct ``doc``, beside a ``row`` that only rows equal in every column share.
@@ -67,7 +69,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with a check that they decode to it. A null text has no ids and decodes to an empty one."""
+    """Token ids of every text, with a check that they decode to it. A null text has no ids and decodes to an empty one.
+
+    Texts go to the Python workers in Arrow batches of at most ``ARROW_BYTES``. Spark's
+    own limit is a number of rows, which long texts turn into hundreds of megabytes. The
+    setting stays on the session, as the stage runs only when its result is written.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     coded = code_texts(docs.select("doc_id", "lang", "source", "text"))
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.select("doc_id", "lang", "source", "token_ids", exact.alias("decodes"))

@@ -16,8 +16,10 @@ once.
 
 Words repeat. A text is first cut into words, each with the space before it
 and its punctuation; the split pattern never joins anything across these cuts.
-Each Python worker remembers the ids of about ``MEMO_WORDS`` words, as packed
+Each Python worker remembers the ids of up to about ``MEMO_WORDS`` words, as packed
 32-bit integers, and only new ones go through the split pattern and the merges.
+Words that stand only once among the texts encoded together are rarely met again:
+they are forgotten at once, so names and misspelt words don't fill the memory.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -41,8 +44,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The characters that \s stands for in the split pattern (Unicode White_Space).
 WHITE = " \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-MEMO_WORDS = 500_000
-BATCH_CHARS = 1_000_000  # texts are encoded together up to about so many characters
+MEMO_WORDS = 100_000
+BATCH_CHARS = 500_000  # texts are encoded together up to about so many characters
 LONG_PIECE = 254  # bytes from which a piece is merged alone
 ROWS_AT_ONCE = 4096  # trees merged together; their arrays fit the processor's cache
 NEVER = 1 << 30
@@ -234,9 +237,14 @@ class BytePairCodec:
     def _encode_words(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self._memo) > MEMO_WORDS:
             self._memo.clear()
-        self._learn(set(chain.from_iterable(texts)).difference(self._memo))
-        for words in texts:
-            yield np.frombuffer(b"".join(map(self._memo.__getitem__, words)), np.int32)
+        counts = Counter(chain.from_iterable(texts))
+        new = set(counts).difference(self._memo)
+        self._learn(new)
+        rows = [np.frombuffer(b"".join(map(self._memo.__getitem__, words)), np.int32) for words in texts]
+        for word in new:
+            if counts[word] == 1:
+                del self._memo[word]
+        yield from rows
 
     def encode(self, text: str) -> list[int]:
         """Token ids of one text."""

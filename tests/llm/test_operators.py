@@ -55,6 +55,14 @@ def test_both_segment_trees_merge_alike(codec):
     assert [np.frombuffer(p, np.int32).tolist() for p in packed] == [bpe.merge_long_piece(p, codec.ranks) for p in pieces]
 
 
+def test_words_met_once_are_not_remembered():
+    """Made-up names, each in one text only, take no lasting memory; common words do."""
+    coder = bpe.BytePairCodec(bpe.read_ranks(bpe.default_ranks_path()))
+    texts = [f"the name{n} of the house" for n in range(2000)]
+    assert [coder.decode(ids.tolist()).decode() for ids in coder.encode_batch(texts)] == texts
+    assert set(coder._memo) == {"the", " of", " the", " house"}
+
+
 def test_one_pass_codes_like_two(codec, odd, empty):
     rows = bpe.code_texts(odd).collect()
     assert sorted(map(repr, rows)) == sorted(map(repr, bpe.decode_ids(bpe.encode_texts(odd)).collect()))
