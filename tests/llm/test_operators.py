@@ -1,5 +1,7 @@
 """Corpus operators against brute force, round trips and held-out accuracy. All texts are made up."""
 
+import contextlib
+import io
 import os
 import random
 import re
@@ -383,3 +385,25 @@ def test_shards_hold_every_text_in_slot_order(spark, odd, codec, tmp_path):
     want = sorted(t for (text,) in odd.select("text").collect() for t in codec.encode(text or ""))
     assert sorted(t for t in texts if t != mark) == want
     assert training_order.write_training_order(odd.limit(0)).count() == 0
+
+
+def test_shards_are_written_without_all_shuffle_files_at_once(spark, tmp_path, monkeypatch):
+    """Made-up texts. Each pass writes only its own shards, and Spark removes its shuffle files afterwards."""
+    passes, repartition = [], type(spark.range(0)).repartition
+
+    def noted(df, *by):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        assert plan.getvalue().count("ArrowEvalPython") == 1  # one Python worker a task
+        passes.append(({r.shard for r in df.select("shard").collect()}, spark.conf.get(training_order.REMOVE_SHUFFLE_FILES)))
+        return repartition(df, *by)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartition", noted)
+    before = spark.conf.get(training_order.REMOVE_SHUFFLE_FILES)
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('some words ', 20) AS text")
+    rows = training_order.write_training_order(docs, str(tmp_path / "shards"), length=16, shard_sequences=50).collect()
+    shards = {r.shard for r in rows}
+    assert len(passes) == training_order.PASSES and set().union(*(p for p, _ in passes)) == shards
+    assert sum(len(p) for p, _ in passes) == len(shards) and all(removing == "true" for _, removing in passes)
+    assert max(len(p) for p, _ in passes) <= len(shards) / training_order.PASSES + 1
+    assert spark.conf.get(training_order.REMOVE_SHUFFLE_FILES) == before
